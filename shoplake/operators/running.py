@@ -1,0 +1,34 @@
+"""Running aggregates along an order within groups, split into buckets.
+
+A running sum or maximum over a whole group (a file's lines, a user's events)
+would gather the group into one task. Here the order key is cut into buckets
+of ``bucket_size``: each bucket runs its own window, and the total of all
+earlier buckets comes from a window over per-bucket summaries, whose size is
+bounded by the number of buckets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_aggregate(df: DataFrame, group: list[str], order_col: str, value_col: str,
+                      out_col: str, how: str = "sum", bucket_size: int = 65536) -> DataFrame:
+    """Add ``out_col``: the sum or max of ``value_col`` over rows up to and including
+    the current one in ``order_col`` order within ``group`` (order keys unique)."""
+    agg = {"sum": F.sum, "max": F.max}[how]
+    b = F.call_function("div", F.col(order_col) - F.pmod(order_col, F.lit(bucket_size)),
+                        F.lit(bucket_size))
+    df = df.withColumn("_rb", b)
+    summary = df.groupBy(*group, "_rb").agg(agg(value_col).alias("_rs"))
+    earlier = Window.partitionBy(*group).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_rc", agg("_rs").over(earlier)).drop("_rs")
+    inside = Window.partitionBy(*group, "_rb").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_ri", agg(value_col).over(inside)).join(summary, [*group, "_rb"])
+    if how == "sum":
+        combined = F.coalesce(F.col("_rc"), F.lit(0)) + F.coalesce(F.col("_ri"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_rc"), F.col("_ri"))
+    return df.withColumn(out_col, combined).drop("_rb", "_rc", "_ri")
