@@ -5,8 +5,8 @@ previous event. A plain window over each user would put a crawler's events
 (a tenth of all traffic) into a single task, so events are cut into
 (user, time bucket) groups instead:
 
-1. Within each bucket, each event's predecessor comes from a window over the
-   bucket; the first event of a bucket takes the latest time of the user's
+1. Within each bucket, each event's predecessor (the latest strictly earlier
+   time) comes from a range window over the bucket; the first event of a bucket takes the latest time of the user's
    previous non-empty bucket (a window over per-bucket summaries, which are
    bounded by the number of buckets, not by events).
 2. The session start of an event is the latest start at or before it: a
@@ -31,9 +31,11 @@ def user_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) ->
     ev = ev.withColumn("_b", F.call_function("div", F.col("_t") - F.pmod("_t", F.lit(bucket_us)),
                                              F.lit(bucket_us)))
 
-    # 1. predecessor time of every event
+    # 1. predecessor time of every event: the latest earlier time (events at
+    # the same time are peers and get the same answer, whatever their order)
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("_t")
-    ev = ev.withColumn("_prev", F.lag("_t").over(in_bucket))
+    earlier = in_bucket.rangeBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("_prev", F.max("_t").over(earlier))
     per_bucket = ev.groupBy("user_id", "_b").agg(F.max("_t").alias("_last"))
     by_user = Window.partitionBy("user_id").orderBy("_b")
     carry = per_bucket.withColumn("_carry_prev", F.lag("_last").over(by_user))
@@ -43,7 +45,7 @@ def user_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) ->
                                         F.col("_t")))
 
     # 2. session start of every event
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("_local", F.max("_start").over(running))
     starts = ev.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
     before = by_user.rowsBetween(Window.unboundedPreceding, -1)

@@ -73,3 +73,78 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.approx_price_quantiles(dimension(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over views
+# named after the input tables. Tests compare the jobs with these.
+
+PRODUCTS_DIMENSION_SQL = """
+SELECT p.asin AS product_id, p.title, p.price, p.stars, p.reviews, p.isBestSeller,
+       p.boughtInLastMonth, c.category_name AS category
+FROM products p JOIN categories c ON p.category_id = c.id
+"""
+
+DIMENSION_PREVIEW_SQL = f"""
+SELECT * FROM ({PRODUCTS_DIMENSION_SQL}) d
+ORDER BY product_id ASC NULLS LAST, category ASC NULLS LAST, price ASC NULLS LAST,
+         title ASC NULLS LAST
+LIMIT 5
+"""
+
+ORPHAN_CATEGORY_PRODUCTS_SQL = """
+SELECT asin, category_id,
+       CASE WHEN category_id IS NULL THEN 'null_category' ELSE 'unknown_category' END AS reason
+FROM products
+WHERE category_id IS NULL OR category_id NOT IN (SELECT id FROM categories WHERE id IS NOT NULL)
+"""
+
+EMPTY_CATEGORIES_SQL = """
+SELECT id, category_name FROM categories c
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.category_id = c.id)
+"""
+
+DUPLICATE_ASINS_SQL = """
+WITH rows_ AS (
+  SELECT asin, title, imgUrl, productURL, stars, reviews, price, listPrice, category_id,
+         isBestSeller, boughtInLastMonth, COUNT(*) AS n
+  FROM products GROUP BY ALL)
+SELECT asin, CAST(SUM(n) AS BIGINT) AS row_count, CAST(COUNT(*) AS BIGINT) AS distinct_rows,
+       MIN(CASE WHEN (CAST(price AS VARCHAR) = 'nan') THEN NULL ELSE price END) AS min_price,
+       MAX(CASE WHEN (CAST(price AS VARCHAR) = 'nan') THEN NULL ELSE price END) AS max_price
+FROM rows_ GROUP BY asin HAVING SUM(n) >= 2
+"""
+
+DUPLICATE_TITLES_SQL = """
+WITH keyed AS (
+  SELECT DISTINCT lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS title_key, asin
+  FROM products WHERE title IS NOT NULL)
+SELECT title_key, CAST(COUNT(*) AS BIGINT) AS asin_count, list_sort(list(asin)) AS asins
+FROM keyed WHERE title_key <> '' GROUP BY title_key HAVING COUNT(*) >= 2
+"""
+
+DISCOUNT_PRODUCTS_SQL = """
+SELECT asin, price, listPrice, round(100.0 * (listPrice - price) / listPrice, 2) AS discount_pct
+FROM products
+WHERE price IS NOT NULL AND listPrice IS NOT NULL AND NOT (CAST(price AS VARCHAR) = 'nan') AND NOT (CAST(listPrice AS VARCHAR) = 'nan')
+  AND price > 0 AND listPrice > price
+"""
+
+GOLD_CATEGORY_STATS_SQL = f"""
+SELECT category, CAST(COUNT(*) AS BIGINT) AS product_count,
+       AVG(CASE WHEN (CAST(price AS VARCHAR) = 'nan') THEN NULL ELSE price END) AS avg_price,
+       AVG(CASE WHEN (CAST(stars AS VARCHAR) = 'nan') THEN NULL ELSE stars END) AS avg_stars,
+       CAST(SUM(reviews) AS BIGINT) AS total_reviews,
+       CAST(COUNT(*) FILTER (WHERE isBestSeller) AS BIGINT) AS bestseller_count,
+       CAST(SUM(boughtInLastMonth) AS BIGINT) AS total_bought_last_month
+FROM ({PRODUCTS_DIMENSION_SQL}) d GROUP BY category
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH d AS (SELECT * FROM ({PRODUCTS_DIMENSION_SQL}) x
+           WHERE price IS NOT NULL AND NOT (CAST(price AS VARCHAR) = 'nan') AND price <> 0),
+q AS (SELECT category, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+      FROM d GROUP BY category)
+SELECT d.product_id, d.category, d.price, q.q1, q.q3
+FROM d JOIN q ON d.category IS NOT DISTINCT FROM q.category
+WHERE d.price > q.q3 + 3 * (q.q3 - q.q1) OR d.price < q.q1 - 3 * (q.q3 - q.q1)
+"""

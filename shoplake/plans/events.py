@@ -116,3 +116,241 @@ def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 20) -> Da
     ranked = rank_within(views.withColumn("_g", F.lit(0)), ["_g"],
                          [F.col("views_est").desc(), F.col("product_id")], n)
     return ranked.select("product_id", "views_est")
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# CLEAN_EVENTS_SQL restates the clean layer: distinct messages, payload
+# decoded (invalid UTF-8 as U+FFFD), JSON object fields, ISO-8601 or epoch
+# second timestamps (no zone meaning UTC), validity, normalised event type.
+
+_PARSED_MESSAGES_TEMPLATE = """
+WITH m AS (
+  SELECT {distinct} topic, "partition", "offset",
+         CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS message_time, value
+  FROM event_messages),
+t AS (
+  SELECT *, COALESCE(TRY(decode(value)), decode(unhex(replace(regexp_replace(regexp_replace(
+              hex(value), '({_UTF8_SEQ})|([0-9A-F][0-9A-F])', '\\1x\\2y', 'g'),
+              'x[0-9A-F][0-9A-F]y', 'EFBFBD', 'g'), 'xy', '')))) AS txt
+  FROM m),
+j AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                 THEN txt END AS obj
+  FROM t),
+p AS (
+  SELECT topic, "partition", "offset", message_time, value,
+         json_extract_string(obj, '$.user_id') AS user_id,
+         json_extract_string(obj, '$.event_type') AS event_type,
+         json_extract_string(obj, '$.product_id') AS product_id,
+         json_extract_string(obj, '$.ip_address') AS ip_address,
+         json_type(obj, '$.timestamp') AS ts_type,
+         json_extract_string(obj, '$.timestamp') AS ts_text
+  FROM j)
+SELECT topic, "partition", "offset", message_time, value, user_id, event_type, product_id,
+       ip_address,
+       CASE WHEN ts_type = 'VARCHAR' AND regexp_matches(ts_text, '(Z|[+-][0-9][0-9]:[0-9][0-9])$')
+              THEN TRY_CAST(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+            WHEN ts_type = 'VARCHAR' THEN TRY_CAST(ts_text AS TIMESTAMP)
+            WHEN ts_type IN ('UBIGINT', 'BIGINT')
+              THEN make_timestamp(CAST(ts_text AS BIGINT) * 1000000)
+       END AS "timestamp"
+FROM p
+"""
+
+# One well-formed UTF-8 sequence, as hex digit pairs; bytes outside such a
+# sequence are replaced by U+FFFD one at a time.
+_C = "[89AB][0-9A-F]"
+_UTF8_SEQ = "|".join([
+    "[0-7][0-9A-F]", f"(?:C[2-9A-F]|D[0-9A-F]){_C}", f"E0[AB][0-9A-F]{_C}",
+    f"E[1-9A-CEF]{_C}{_C}", f"ED[89][0-9A-F]{_C}", f"F0[9AB][0-9A-F]{_C}{_C}",
+    f"F[1-3]{_C}{_C}{_C}", f"F48[0-9A-F]{_C}{_C}"])
+
+# Every message parsed (repeats kept), and the same with repeated offsets dropped.
+PARSED_MESSAGES_SQL = _PARSED_MESSAGES_TEMPLATE.format(distinct="", _UTF8_SEQ=_UTF8_SEQ)
+LABELLED_MESSAGES_SQL = _PARSED_MESSAGES_TEMPLATE.format(distinct="DISTINCT", _UTF8_SEQ=_UTF8_SEQ)
+
+CLEAN_EVENTS_SQL = f"""
+SELECT "partition", "offset", user_id, lower(trim(event_type)) AS event_type, product_id,
+       ip_address, "timestamp" AS event_time, message_time
+FROM ({LABELLED_MESSAGES_SQL}) l
+WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL
+  AND "timestamp" <= message_time
+"""
+
+_DIM = """SELECT p.asin AS product_id, c.category_name AS category
+          FROM products p JOIN categories c ON p.category_id = c.id"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date, event_type, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS users
+FROM ({CLEAN_EVENTS_SQL}) c GROUP BY ALL
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS active_users
+FROM ({CLEAN_EVENTS_SQL}) c GROUP BY ALL
+"""
+
+PRODUCT_FUNNEL_SQL = f"""
+SELECT product_id, CAST(COUNT(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS views,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS BIGINT) AS carts,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CASE WHEN COUNT(*) FILTER (WHERE event_type = 'view') > 0 THEN
+         COUNT(*) FILTER (WHERE event_type = 'add_to_cart') / COUNT(*) FILTER (WHERE event_type = 'view') END
+         AS view_to_cart,
+       CASE WHEN COUNT(*) FILTER (WHERE event_type = 'view') > 0 THEN
+         COUNT(*) FILTER (WHERE event_type = 'purchase') / COUNT(*) FILTER (WHERE event_type = 'view') END
+         AS view_to_purchase
+FROM ({CLEAN_EVENTS_SQL}) c
+WHERE product_id IS NOT NULL AND event_type IN ('view', 'add_to_cart', 'purchase')
+GROUP BY product_id
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH b AS (SELECT product_id, COUNT(*) AS purchases FROM ({CLEAN_EVENTS_SQL}) c
+           WHERE event_type = 'purchase' AND product_id IS NOT NULL GROUP BY product_id),
+p AS (SELECT DISTINCT category, product_id FROM ({_DIM}) d),
+r AS (SELECT p.category, p.product_id, b.purchases,
+             ROW_NUMBER() OVER (PARTITION BY p.category ORDER BY b.purchases DESC, p.product_id) AS rank
+      FROM p JOIN b USING (product_id))
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, CAST(purchases AS BIGINT) AS purchases
+FROM r WHERE rank <= 10
+"""
+
+CATEGORY_DAILY_SALES_SQL = f"""
+SELECT CAST(c.event_time AS DATE) AS event_date, d.category, CAST(COUNT(*) AS BIGINT) AS purchases,
+       CAST(COUNT(DISTINCT c.user_id) AS BIGINT) AS buyers
+FROM ({CLEAN_EVENTS_SQL}) c JOIN (SELECT DISTINCT product_id, category FROM ({_DIM}) x) d
+  USING (product_id)
+WHERE c.event_type = 'purchase'
+GROUP BY ALL
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(DISTINCT product_id) AS BIGINT) AS products,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       MIN(event_time) AS first_seen, MAX(event_time) AS last_seen
+FROM ({CLEAN_EVENTS_SQL}) c GROUP BY user_id
+"""
+
+TOP_USERS_BY_EVENTS_SQL = f"""
+WITH u AS (SELECT user_id, COUNT(*) AS events FROM ({CLEAN_EVENTS_SQL}) c GROUP BY user_id),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY events DESC, user_id) AS rank,
+             events / SUM(events) OVER () AS share FROM u)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, CAST(events AS BIGINT) AS events, share
+FROM r WHERE rank <= 20
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour,
+       CAST(COUNT(*) AS BIGINT) AS events
+FROM ({CLEAN_EVENTS_SQL}) c GROUP BY ALL
+"""
+
+EVENT_LATENESS_SQL = f"""
+SELECT CAST(message_time AS DATE) AS arrival_date, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(message_time) - epoch_us(event_time) > 3600000000) AS BIGINT)
+         AS late_events,
+       MAX((epoch_us(message_time) - epoch_us(event_time)) / 1e6) AS max_lateness_s
+FROM ({CLEAN_EVENTS_SQL}) c GROUP BY ALL
+"""
+
+EVENT_QUALITY_REPORT_SQL = f"""
+SELECT CAST(message_time AS DATE) AS arrival_date, CAST(COUNT(*) AS BIGINT) AS messages,
+  CAST(COUNT(*) FILTER (WHERE user_id IS NULL AND event_type IS NULL AND product_id IS NULL
+                        AND "timestamp" IS NULL AND ip_address IS NULL) AS BIGINT) AS unparsed,
+  CAST(COUNT(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS null_user,
+  CAST(COUNT(*) FILTER (WHERE event_type IS NULL) AS BIGINT) AS null_event_type,
+  CAST(COUNT(*) FILTER (WHERE "timestamp" IS NULL) AS BIGINT) AS null_timestamp,
+  CAST(COUNT(*) FILTER (WHERE "timestamp" > message_time) AS BIGINT) AS future_timestamp,
+  CAST(COUNT(*) FILTER (WHERE product_id IS NOT NULL
+                        AND product_id NOT IN (SELECT asin FROM products)) AS BIGINT) AS unknown_product
+FROM ({LABELLED_MESSAGES_SQL}) l GROUP BY ALL
+"""
+
+PRODUCT_FEATURES_SQL = f"""
+WITH f AS (SELECT product_id,
+             COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+             COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+             COUNT(*) FILTER (WHERE event_type = 'wishlist') AS wishlists,
+             COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+             COUNT(DISTINCT user_id) AS users, MAX(event_time) AS last_event_time
+           FROM ({CLEAN_EVENTS_SQL}) c WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, CAST(COALESCE(views, 0) AS BIGINT) AS views,
+       CAST(COALESCE(carts, 0) AS BIGINT) AS carts, CAST(COALESCE(wishlists, 0) AS BIGINT) AS wishlists,
+       CAST(COALESCE(purchases, 0) AS BIGINT) AS purchases, CAST(COALESCE(users, 0) AS BIGINT) AS users,
+       last_event_time
+FROM (SELECT DISTINCT product_id FROM ({_DIM}) d) p LEFT JOIN f USING (product_id)
+"""
+
+INTERACTION_STRENGTHS_SQL = f"""
+SELECT user_id, product_id,
+       SUM(CASE event_type WHEN 'view' THEN 1 WHEN 'wishlist' THEN 2 WHEN 'add_to_cart' THEN 3
+                           WHEN 'purchase' THEN 5 ELSE 0 END) AS strength
+FROM ({CLEAN_EVENTS_SQL}) c
+WHERE user_id IS NOT NULL AND product_id IN (SELECT asin FROM products)
+GROUP BY ALL HAVING SUM(CASE event_type WHEN 'view' THEN 1 WHEN 'wishlist' THEN 2
+                            WHEN 'add_to_cart' THEN 3 WHEN 'purchase' THEN 5 ELSE 0 END) > 0
+"""
+
+POPULAR_PRODUCTS_SQL = f"""
+WITH p AS (SELECT product_id, SUM(strength) AS popularity FROM ({INTERACTION_STRENGTHS_SQL}) s
+           GROUP BY product_id),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY popularity DESC, product_id) AS rank FROM p)
+SELECT CAST(rank AS INTEGER) AS rank, product_id, CAST(popularity AS BIGINT) AS popularity
+FROM r WHERE rank <= 20
+"""
+
+SHARED_ADDRESSES_SQL = f"""
+WITH a AS (SELECT ip_address, COUNT(DISTINCT user_id) AS users, COUNT(*) AS events
+           FROM ({CLEAN_EVENTS_SQL}) c WHERE ip_address IS NOT NULL GROUP BY ip_address),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY users DESC, events DESC, ip_address) AS rank FROM a)
+SELECT CAST(rank AS INTEGER) AS rank, ip_address, CAST(users AS BIGINT) AS users,
+       CAST(events AS BIGINT) AS events
+FROM r WHERE rank <= 20
+"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_EVENTS_SQL}) x WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+carts AS (SELECT user_id, product_id, MAX(event_time) AS cart_time FROM c
+          WHERE event_type = 'add_to_cart' GROUP BY ALL)
+SELECT user_id, product_id, cart_time FROM carts k
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.event_type = 'purchase' AND c.user_id = k.user_id
+                  AND c.product_id = k.product_id AND c.event_time >= k.cart_time
+                  AND c.event_time <= k.cart_time + INTERVAL 24 HOUR)
+"""
+
+ALSO_VIEWED_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, product_id FROM ({CLEAN_EVENTS_SQL}) c
+           WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL),
+k AS (SELECT * FROM v WHERE user_id IN (SELECT user_id FROM v GROUP BY user_id HAVING COUNT(*) <= 500)),
+p AS (SELECT a.product_id, b.product_id AS other_product_id, COUNT(*) AS co_viewers
+      FROM k a JOIN k b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+      GROUP BY ALL HAVING COUNT(*) >= 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY co_viewers DESC, other_product_id)
+             AS rank FROM p)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, CAST(co_viewers AS BIGINT) AS co_viewers
+FROM r WHERE rank <= 10
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH c AS (SELECT user_id, event_time, product_id, event_type FROM ({CLEAN_EVENTS_SQL}) x),
+g AS (SELECT *, MAX(event_time) OVER (PARTITION BY user_id ORDER BY event_time
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev
+      FROM c),
+s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR event_time - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY user_id ORDER BY event_time
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end,
+       CAST(COUNT(*) AS BIGINT) AS events, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS products,
+       bool_or(event_type = 'purchase') AS purchased
+FROM s GROUP BY user_id, sid
+"""
+
+APPROX_TOP_PRODUCTS_SQL = f"""
+WITH v AS (SELECT product_id, COUNT(*) AS views_est FROM ({CLEAN_EVENTS_SQL}) c
+           WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, CAST(views_est AS BIGINT) AS views_est FROM v
+ORDER BY views_est DESC, product_id LIMIT 20
+"""

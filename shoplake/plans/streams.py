@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators.events import CLEAN_COLUMNS
-from shoplake.plans.catalog import dimension
+from shoplake.plans.catalog import PRODUCTS_DIMENSION_SQL, dimension
+from shoplake.plans.events import CLEAN_EVENTS_SQL, LABELLED_MESSAGES_SQL, PARSED_MESSAGES_SQL
 from shoplake.session import fresh_dir
 from shoplake.sources.tables import table_path
 from shoplake.streaming import jobs
@@ -91,3 +92,60 @@ def events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         dimension(spark, tables_dir), f"{base}/table",
                                         f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
+
+
+# Reference SQL (DuckDB dialect) of the final tables, over views named after
+# the input tables.
+
+EVENT_INGEST_SQL = f"""
+SELECT user_id, event_type, product_id, "timestamp", ip_address FROM ({PARSED_MESSAGES_SQL}) e
+"""
+
+BRONZE_RAW_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp" AS message_time,
+       CAST(CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS message_date
+FROM event_messages
+"""
+
+SILVER_CLEAN_SQL = f"""
+SELECT "partition", "offset", user_id, event_type, product_id, ip_address, event_time
+FROM ({CLEAN_EVENTS_SQL}) c
+"""
+
+SILVER_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", value,
+       CASE WHEN user_id IS NULL AND event_type IS NULL AND product_id IS NULL AND "timestamp" IS NULL
+                 AND ip_address IS NULL THEN 'unparsed'
+            WHEN user_id IS NULL THEN 'missing_user'
+            WHEN event_type IS NULL THEN 'missing_event_type'
+            WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+            ELSE 'future_timestamp' END AS reason
+FROM ({LABELLED_MESSAGES_SQL}) l
+WHERE user_id IS NULL OR event_type IS NULL OR "timestamp" IS NULL OR "timestamp" > message_time
+"""
+
+STREAM_DEDUP_EVENTS_SQL = f"""
+WITH c AS (SELECT l."partition", l."offset", l.user_id, lower(trim(l.event_type)) AS event_type,
+                  l.product_id, l.ip_address, l."timestamp" AS event_time, l.message_time, l.value
+           FROM ({LABELLED_MESSAGES_SQL}) l
+           WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL
+             AND "timestamp" <= message_time),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY value ORDER BY message_time, "partition", "offset") AS k
+      FROM c)
+SELECT "partition", "offset", user_id, event_type, product_id, ip_address, event_time FROM r WHERE k = 1
+"""
+
+TOPIC_REPLAY_SQL = """
+SELECT "partition", "offset", TRY(decode(value)) AS message FROM notice_messages
+"""
+
+STREAMING_PRODUCT_VIEW_COUNTS_SQL = f"""
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS views FROM ({CLEAN_EVENTS_SQL}) c
+WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id
+"""
+
+EVENTS_ENRICHED_SQL = f"""
+SELECT c."partition", c."offset", c.user_id, c.event_type, c.product_id, c.event_time, d.title,
+       d.category, d.price
+FROM ({CLEAN_EVENTS_SQL}) c LEFT JOIN ({PRODUCTS_DIMENSION_SQL}) d ON c.product_id = d.product_id
+"""
