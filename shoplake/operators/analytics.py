@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import iso_weekday, utc_date, utc_hour
 from shoplake.operators.catalog import rank_within
-from shoplake.operators.events import INTERACTION_WEIGHTS
+from shoplake.operators.events import INTERACTION_WEIGHTS, all_fields_null
 from shoplake.operators.joins import broadcast_if_small
 
 
@@ -117,8 +117,7 @@ def event_quality_report(labelled: DataFrame, products: DataFrame) -> DataFrame:
     Unknown products are found by a left join to the distinct asins, keyed by
     product id after events are reduced to (arrival day, product) counts.
     """
-    fields = ["user_id", "event_type", "product_id", "timestamp", "ip_address"]
-    all_null = ~F.coalesce(*[F.col(f).isNotNull() for f in fields], F.lit(False))
+    all_null = all_fields_null()
     day = utc_date("message_time").alias("arrival_date")
     base = labelled.groupBy(day).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(all_null).alias("unparsed"),

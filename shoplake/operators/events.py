@@ -48,6 +48,14 @@ def drop_repeated_offsets_stream(df: DataFrame, time_col: str = "message_time",
     return df.withWatermark(time_col, delay).dropDuplicates(MESSAGE_ID + [time_col])
 
 
+def all_fields_null() -> Column:
+    """True when all five payload fields are null (an unreadable message)."""
+    present = F.col(PAYLOAD_FIELDS[0]).isNotNull()
+    for f in PAYLOAD_FIELDS[1:]:
+        present = present | F.col(f).isNotNull()
+    return ~present
+
+
 def quarantine_reason(message_time: Column | str = "message_time") -> Column:
     """Why a parsed message is not a clean event, or null when it is one.
 
@@ -55,8 +63,7 @@ def quarantine_reason(message_time: Column | str = "message_time") -> Column:
     event type or timestamp, then a timestamp later than the message time.
     """
     mt = F.col(message_time) if isinstance(message_time, str) else message_time
-    all_null = F.coalesce(*[F.col(f).isNotNull() for f in PAYLOAD_FIELDS], F.lit(False))
-    return (F.when(~all_null, F.lit("unparsed"))
+    return (F.when(all_fields_null(), F.lit("unparsed"))
             .when(F.col("user_id").isNull(), F.lit("missing_user"))
             .when(F.col("event_type").isNull(), F.lit("missing_event_type"))
             .when(F.col("timestamp").isNull(), F.lit("missing_timestamp"))
