@@ -8,7 +8,8 @@ default escape (a backslash) would shift such rows; ``escape`` overrides it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_DEFAULTS = {"header": "true", "quote": '"', "escape": '"'}
 
@@ -19,21 +20,38 @@ def read_csv_infer(spark: SparkSession, path: str, escape: str = '"') -> DataFra
         "inferSchema", "true").csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, *,
+# Read-side stand-in for a quoted empty field, mapped back to "" after reading
+# (Spark would otherwise read both an empty field and "" as null).
+_EMPTY_MARK = "\u0000"
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, *,
                    escape: str = '"', na_tokens: bool = False,
                    multi_line: bool = False) -> DataFrame:
     """Headed CSV read with ``schema``.
 
-    ``na_tokens`` turns the token ``NA`` into null. ``multi_line`` lets quoted
-    fields span lines; it makes each file a single split, so it is opt-in.
-    A missing file fails the read.
+    An unquoted empty field is null and a quoted one (``""``) an empty
+    string, as ``write_csv`` writes them. ``na_tokens`` turns the token
+    ``NA`` into null too. ``multi_line`` lets quoted fields span lines; it
+    makes each file a single split, so it is opt-in. A missing file fails.
     """
-    reader = spark.read.schema(schema).options(**{**CSV_DEFAULTS, "escape": escape})
+    reader = (spark.read.schema(schema).options(**{**CSV_DEFAULTS, "escape": escape})
+              .option("emptyValue", _EMPTY_MARK))
     if na_tokens:
         reader = reader.option("nullValue", "NA")
     if multi_line:
         reader = reader.option("multiLine", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            empty = F.lit("")
+            if na_tokens:
+                empty = F.lit(None).cast("string")
+            c = F.when(c == _EMPTY_MARK, empty).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str, *, escape: str = '"', mode: str = "errorifexists") -> None:
