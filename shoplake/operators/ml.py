@@ -102,30 +102,40 @@ def _indexed(strengths: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return pairs, users, items
 
 
-def als_model(rank: int = 32, max_iter: int = 12, reg: float = 0.05, alpha: float = 10.0,
+def als_model(rank: int = 16, max_iter: int = 10, reg: float = 0.05, alpha: float = 10.0,
               seed: int = 42) -> ALS:
     return ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank,
                maxIter=max_iter, regParam=reg, alpha=alpha, coldStartStrategy="drop",
                nonnegative=False, seed=seed)
 
 
-def recommend(strengths: DataFrame, n: int = 10, extra: int = 40, exclude_seen: bool = True,
+def recommend(strengths: DataFrame, n: int = 10, pool: int = 200,
+              popularity_weight: float = 3.0, exclude_seen: bool = True,
               als: ALS | None = None):
-    """Fit implicit ALS and return (model, recommendations, id maps).
+    """Fit implicit ALS and return (model, recommendations).
 
     Recommendations are (user_id, rank, product_id, score): up to ``n``
-    products per user by score, leaving out products the user already
-    interacted with. MLlib scores all items for blocks of users and keeps
-    ``n + extra`` per user before seen items are removed.
+    products per user, leaving out products the user already interacted with.
+    MLlib scores all items for blocks of users and keeps the ``pool`` best per
+    user; each candidate's score is its ALS score standardised within the
+    user's pool plus ``popularity_weight`` times the log of its summed
+    interaction strength, which keeps strong sellers in reach of users whose
+    factors are thin.
     """
     pairs, users, items = _indexed(strengths)
     model = (als or als_model()).fit(pairs.select("u", "i", "strength"))
-    recs = model.recommendForAllUsers(n + extra).select(
-        "u", F.posexplode("recommendations").alias("_pos", "_r")).select(
-        "u", F.col("_r.i").alias("i"), F.col("_r.rating").cast("double").alias("score"))
+    recs = model.recommendForAllUsers(pool).select(
+        "u", F.explode("recommendations").alias("_r")).select(
+        "u", F.col("_r.i").alias("i"), F.col("_r.rating").cast("double").alias("_als"))
     if exclude_seen:
         recs = recs.join(pairs.select("u", "i"), ["u", "i"], "left_anti")
-    ranked = recs.withColumn("rank", F.row_number().over(
+    popularity = pairs.groupBy("i").agg(F.log1p(F.sum("strength")).alias("_pop"))
+    per_user = Window.partitionBy("u")
+    z = F.coalesce((F.col("_als") - F.avg("_als").over(per_user))
+                   / F.stddev_samp("_als").over(per_user), F.lit(0.0))
+    scored = recs.join(popularity, "i").withColumn(
+        "score", z + F.lit(popularity_weight) * F.col("_pop"))
+    ranked = scored.withColumn("rank", F.row_number().over(
         Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i")))).where(F.col("rank") <= n)
     out = (ranked.join(users, "u").join(items, "i")
            .select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "score"))
