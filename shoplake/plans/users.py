@@ -54,8 +54,10 @@ def signup_daily_outcomes(spark, tables_dir):
     return us.signup_daily_outcomes(*_inputs(spark, tables_dir))
 
 
-def user_notifications(spark, tables_dir):
-    return us.user_notifications(accepted_users(spark, tables_dir))
+def user_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the sign-ups, store the accepted users, publish and return their notices."""
+    accepted = register_users(spark, tables_dir)
+    return us.user_notifications(accepted)
 
 
 def email_case_collisions(spark, tables_dir):
