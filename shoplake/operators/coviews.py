@@ -1,11 +1,13 @@
 """Products viewed by the same users ("also viewed").
 
-Each user contributes the pairs of distinct products they viewed. Users who
-viewed more than ``max_products`` distinct products (crawlers) are left out,
-which bounds the pairs one user can produce to max_products^2 / 2; the join
-that forms pairs is keyed by user and each user's rows are bounded the same
-way. Pair counts are combined on the map side before the shuffle, and the
-top-n per product uses a group limit before its shuffle.
+Users who viewed more than ``max_products`` distinct products (crawlers) are
+left out first, by a partially aggregated count per user, so no unbounded
+group is ever gathered. Each remaining user's distinct products form one
+sorted array of at most ``max_products`` entries, and its pairs (a < b) are
+generated from the array by higher-order functions inside the JVM, without a
+self-join. Pair counts are combined on the map side before the shuffle, both
+orientations come from one ``explode`` of the counted pairs, and the top-n per
+product uses a group limit before its shuffle.
 """
 
 from __future__ import annotations
@@ -25,15 +27,17 @@ def also_viewed(clean: DataFrame, n: int = 10, max_products: int = 500,
     breadth = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
     kept = views.join(breadth.where(F.col("_k") <= max_products).select("user_id"), "user_id",
                       "left_semi")
-    a = kept.select("user_id", F.col("product_id").alias("a"))
-    b = kept.select("user_id", F.col("product_id").alias("b"))
-    pairs = a.join(b, "user_id").where(F.col("a") < F.col("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co_viewers")).where(
-        F.col("co_viewers") >= min_co_viewers)
-    both = counted.select(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"),
-                          "co_viewers").unionByName(
-        counted.select(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"),
-                       "co_viewers"))
+    lists = kept.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("_p"))
+    pairs = lists.select(F.explode(F.flatten(F.transform(
+        "_p", lambda x, i: F.transform(F.slice("_p", i + 2, F.size("_p") - i - 1),
+                                       lambda y: F.struct(x.alias("a"), y.alias("b")))))).alias("_ab"))
+    counted = (pairs.groupBy(F.col("_ab.a").alias("a"), F.col("_ab.b").alias("b"))
+               .agg(F.count(F.lit(1)).alias("co_viewers"))
+               .where(F.col("co_viewers") >= min_co_viewers))
+    both = counted.select(F.explode(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), "co_viewers"),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"), "co_viewers"),
+    )).alias("_o")).select("_o.*")
     ranked = rank_within(both, ["product_id"],
                          [F.col("co_viewers").desc(), F.col("other_product_id")], n)
     return ranked.select("product_id", "rank", "other_product_id",

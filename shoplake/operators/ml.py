@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.analytics import popular_products
-from shoplake.operators.ids import dense_number
+from shoplake.operators.ids import dense_index
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def train_bestseller(products: DataFrame, seed: int = 42) -> tuple[PipelineModel
     test = feats.where(is_test_row(F.col("asin")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                       stepSize=0.1, seed=seed)])
     model = pipeline.fit(train)
     scored = model.transform(test).withColumn(
@@ -94,8 +94,8 @@ def segment_products(products: DataFrame, k: int = 6, seed: int = 42) -> tuple[P
 
 def _indexed(strengths: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Strength pairs with dense integer user and item ids, and both id maps."""
-    users = dense_number(strengths.select("user_id").distinct(), "user_id", "u")
-    items = dense_number(strengths.select("product_id").distinct(), "product_id", "i")
+    users = dense_index(strengths.select("user_id").distinct(), "user_id", "u")
+    items = dense_index(strengths.select("product_id").distinct(), "product_id", "i")
     pairs = (strengths.join(users, "user_id").join(items, "product_id")
              .select(F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"),
                      F.col("strength").cast("float").alias("strength"), "user_id", "product_id"))
