@@ -119,10 +119,17 @@ def duplicate_asins(products: DataFrame) -> DataFrame:
         .where(F.col("row_count") >= 2))
 
 
+# White-space characters removed around text keys: ASCII and Unicode spaces,
+# line and paragraph separators, and the ASCII separator controls.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def text_key(c: Column | str) -> Column:
     """Text with surrounding white space removed, then lower-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.btrim(col, F.lit(WHITE_SPACE)))
 
 
 def duplicate_titles(products: DataFrame) -> DataFrame:
