@@ -158,14 +158,17 @@ def holdout_split(strengths: DataFrame, min_pairs: int = 5) -> tuple[DataFrame,
 
 def holdout_hit_rates(strengths: DataFrame, n: int = 10) -> DataFrame:
     """One row: held-out users, and the share whose held-out product is in their
-    top ``n`` for the model and for the popularity list."""
+    top ``n`` for the model and for the popularity list (computed without the
+    held-out pairs)."""
     train, held = holdout_split(strengths)
+    train = train.checkpoint(eager=True)
+    held = held.checkpoint(eager=True)
     _, recs = recommend(train, n)
-    model_hits = held.join(recs, ["user_id", "product_id"], "left_semi").count()
-    popular = popular_products(train, n).select("product_id")
-    pop_hits = held.join(F.broadcast(popular), "product_id", "left_semi").count()
-    users = held.count()
-    spark = strengths.sparkSession
-    rate = (lambda h: h / users if users else None)
-    return spark.createDataFrame([(users, rate(model_hits), rate(pop_hits))],
-                                 "users long, model_hit_rate double, popular_hit_rate double")
+    popular = popular_products(train, n).select("product_id", F.lit(True).alias("_popular"))
+    hits = (held.join(recs.select("user_id", "product_id", F.lit(True).alias("_model")),
+                      ["user_id", "product_id"], "left")
+            .join(F.broadcast(popular), "product_id", "left"))
+    return hits.agg(
+        F.count(F.lit(1)).alias("users"),
+        (F.count_if(F.col("_model")) / F.count(F.lit(1))).alias("model_hit_rate"),
+        (F.count_if(F.col("_popular")) / F.count(F.lit(1))).alias("popular_hit_rate"))

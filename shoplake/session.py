@@ -37,16 +37,29 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint folder so that ``DataFrame.checkpoint`` works too.
     """
     conf = spark.conf
-    base = conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         base = warehouse.rstrip("/") + "/_shoplake_work"
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def s3a_conf(endpoint: str, path_style: bool = True) -> dict[str, str]:
+    """Hadoop settings for an S3-compatible object store.
+
+    Credentials are not set here: the S3A connector reads them from its
+    default provider chain (environment variables, instance profiles).
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true" if path_style else "false",
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
