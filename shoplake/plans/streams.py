@@ -102,7 +102,8 @@ SELECT user_id, event_type, product_id, "timestamp", ip_address FROM ({PARSED_ME
 """
 
 BRONZE_RAW_SQL = """
-SELECT topic, "partition", "offset", key, value, "timestamp" AS message_time,
+SELECT topic, "partition", "offset", key, value,
+       CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS message_time,
        CAST(CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS message_date
 FROM event_messages
 """
