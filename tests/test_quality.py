@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators.profiling import distinct_counts
-from shoplake.plans import catalog, events, files, models, profile
+from shoplake.plans import catalog, events, files, profile
 from shoplake.sources.tables import read_table
 from tests.conftest import tables
 
