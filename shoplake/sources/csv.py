@@ -14,10 +14,13 @@ from pyspark.sql.types import StringType, StructType
 CSV_DEFAULTS = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def read_csv_infer(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+def read_csv_infer(spark: SparkSession, path: str, escape: str = '"',
+                   multi_line: bool = False) -> DataFrame:
     """Headed CSV with types inferred by an extra pass over the file."""
-    return spark.read.options(**{**CSV_DEFAULTS, "escape": escape}).option(
-        "inferSchema", "true").csv(path)
+    reader = spark.read.options(**{**CSV_DEFAULTS, "escape": escape}).option("inferSchema", "true")
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    return reader.csv(path)
 
 
 # Read-side stand-in for a quoted empty field, mapped back to "" after reading
