@@ -60,8 +60,14 @@ def products_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def dimension_preview(dimension: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` dimension rows in a defined order (a top-n, not a scan)."""
-    order = [F.col(c).asc_nulls_last() for c in ("product_id", "category", "price", "title")]
+    """The first ``n`` dimension rows in a defined order (a top-n, not a scan).
+
+    Rows are ordered by product_id, category, price and title; the remaining
+    columns break ties so that the result is the same on every run.
+    """
+    keys = ["product_id", "category", "price", "title"]
+    keys += [c for c in dimension.columns if c not in keys]
+    order = [F.col(c).asc_nulls_last() for c in keys]
     return dimension.orderBy(*order).limit(n)
 
 

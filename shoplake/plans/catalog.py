@@ -87,7 +87,8 @@ FROM products p JOIN categories c ON p.category_id = c.id
 DIMENSION_PREVIEW_SQL = f"""
 SELECT * FROM ({PRODUCTS_DIMENSION_SQL}) d
 ORDER BY product_id ASC NULLS LAST, category ASC NULLS LAST, price ASC NULLS LAST,
-         title ASC NULLS LAST
+         title ASC NULLS LAST, stars ASC NULLS LAST, reviews ASC NULLS LAST,
+         isBestSeller ASC NULLS LAST, boughtInLastMonth ASC NULLS LAST
 LIMIT 5
 """
 
