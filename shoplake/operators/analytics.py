@@ -196,3 +196,45 @@ def abandoned_carts(clean: DataFrame, within_s: int = 86400) -> DataFrame:
             & (buys["_bought"] >= carts["cart_time"])
             & (buys["_bought"] <= carts["cart_time"] + F.expr(f"INTERVAL {within_s} SECONDS")))
     return carts.join(buys, cond, "left_anti").select("user_id", "product_id", "cart_time")
+
+
+def category_funnel(clean: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Views, carts and purchases per category with conversion ratios.
+
+    Events are first counted per product (a partial aggregation, so hot
+    products are reduced on the map side), then joined to the distinct
+    (category, product) pairs of the dimension and summed per category.
+    """
+    per_product = (clean.where(F.col("product_id").isNotNull()
+                               & F.col("event_type").isin("view", "add_to_cart", "purchase"))
+                   .groupBy("product_id").agg(F.count_if(_is("view")).alias("views"),
+                                              F.count_if(_is("add_to_cart")).alias("carts"),
+                                              F.count_if(_is("purchase")).alias("purchases")))
+    per_category = (_dimension_pairs(dimension).join(per_product, "product_id")
+                    .groupBy("category").agg(F.sum("views").alias("views"),
+                                             F.sum("carts").alias("carts"),
+                                             F.sum("purchases").alias("purchases")))
+    views = F.col("views")
+    return per_category.select(
+        "category", F.col("views").cast("bigint").alias("views"),
+        F.col("carts").cast("bigint").alias("carts"),
+        F.col("purchases").cast("bigint").alias("purchases"),
+        F.when(views > 0, F.col("carts") / views).alias("view_to_cart"),
+        F.when(views > 0, F.col("purchases") / views).alias("view_to_purchase"))
+
+
+def weekly_retention(clean: DataFrame) -> DataFrame:
+    """Users by the ISO week (Monday) of their first event and how many are active
+    0, 1, 2, ... weeks later.
+
+    The first week per user is an aggregation; activity is reduced to distinct
+    (user, week) pairs before it meets the first weeks, so a user with many
+    events contributes one row per active week.
+    """
+    week = F.date_trunc("week", F.to_timestamp(utc_date("event_time"))).cast("date")
+    active = clean.select("user_id", week.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    joined = active.join(first, "user_id")
+    offset = (F.datediff("week", "cohort_week") / F.lit(7)).cast("int")
+    return joined.groupBy("cohort_week", offset.alias("weeks_after")).agg(
+        F.count(F.lit(1)).alias("active_users"))

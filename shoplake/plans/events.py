@@ -354,3 +354,39 @@ WITH v AS (SELECT product_id, COUNT(*) AS views_est FROM ({CLEAN_EVENTS_SQL}) c
 SELECT product_id, CAST(views_est AS BIGINT) AS views_est FROM v
 ORDER BY views_est DESC, product_id LIMIT 20
 """
+
+
+def category_funnel(spark, tables_dir):
+    return an.category_funnel(clean(spark, tables_dir, columns=["product_id", "event_type"]),
+                              dimension(spark, tables_dir))
+
+
+def weekly_retention(spark, tables_dir):
+    return an.weekly_retention(clean(spark, tables_dir, columns=["user_id", "event_time"]))
+
+
+CATEGORY_FUNNEL_SQL = f"""
+WITH f AS (SELECT product_id, COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+                  COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+                  COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+           FROM ({CLEAN_EVENTS_SQL}) c
+           WHERE product_id IS NOT NULL AND event_type IN ('view', 'add_to_cart', 'purchase')
+           GROUP BY product_id),
+s AS (SELECT p.category, SUM(views) AS views, SUM(carts) AS carts, SUM(purchases) AS purchases
+      FROM (SELECT DISTINCT category, product_id FROM ({_DIM}) d) p JOIN f USING (product_id)
+      GROUP BY p.category)
+SELECT category, CAST(views AS BIGINT) AS views, CAST(carts AS BIGINT) AS carts,
+       CAST(purchases AS BIGINT) AS purchases,
+       CASE WHEN views > 0 THEN CAST(carts AS DOUBLE) / views END AS view_to_cart,
+       CASE WHEN views > 0 THEN CAST(purchases AS DOUBLE) / views END AS view_to_purchase
+FROM s
+"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_time AS DATE)) AS DATE) AS week
+           FROM ({CLEAN_EVENTS_SQL}) c),
+f AS (SELECT user_id, MIN(week) AS cohort_week FROM a GROUP BY user_id)
+SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS weeks_after,
+       CAST(COUNT(*) AS BIGINT) AS active_users
+FROM a JOIN f USING (user_id) GROUP BY ALL
+"""
