@@ -214,7 +214,9 @@ LIMIT 5
 
 TABLE_COPY_SQL = "SELECT * FROM products"
 
-STREAM_SOURCE_SQL = "SELECT * FROM event_messages"
+STREAM_SOURCE_SQL = """
+SELECT * REPLACE (CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS "timestamp") FROM event_messages
+"""
 
 VALIDATE_REQUIRED_SQL = """
 SELECT DISTINCT seq, CAST(received_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS received_at, name, email,
