@@ -150,3 +150,13 @@ SELECT c."partition", c."offset", c.user_id, c.event_type, c.product_id, c.event
        d.category, d.price
 FROM ({CLEAN_EVENTS_SQL}) c LEFT JOIN ({PRODUCTS_DIMENSION_SQL}) d ON c.product_id = d.product_id
 """
+
+
+def top_viewed_from_stream(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The most viewed products, read as a stream: running view counts kept in the
+    checkpointed state store, then the top ``n`` of the latest counts."""
+    from shoplake.operators.catalog import rank_within
+    counts = streaming_product_view_counts(spark, tables_dir)
+    ranked = rank_within(counts.withColumn("_g", F.lit(0)), ["_g"],
+                         [F.col("views").desc(), F.col("product_id")], n)
+    return ranked.select("product_id", F.col("views").alias("views_est"))

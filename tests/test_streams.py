@@ -80,3 +80,12 @@ def test_bronze_is_partitioned_by_arrival_date(spark, scratch_dir):
     assert any(name.startswith("message_date=") for name in os.listdir(table))
     rows = spark.read.parquet(table).where(F.col("message_date") == "2026-01-01").count()
     assert rows == 2
+
+
+def test_top_viewed_stream_equals_batch(spark):
+    from shoplake.plans import events, streams
+    from tests.conftest import tables
+    folder = tables("sf0.01")
+    batch = sorted(tuple(r) for r in events.approx_top_products(spark, folder).collect())
+    stream = sorted(tuple(r) for r in streams.top_viewed_from_stream(spark, folder).collect())
+    assert stream == batch
