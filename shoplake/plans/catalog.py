@@ -75,7 +75,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.approx_price_quantiles(dimension(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns, over views
+# Result SQL (DuckDB dialect) stating what each job returns, over views
 # named after the input tables. Tests compare the jobs with these.
 
 PRODUCTS_DIMENSION_SQL = """

@@ -118,7 +118,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 20) -> Da
     return ranked.select("product_id", "views_est")
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Result SQL (DuckDB dialect) over views named after the input tables.
 # CLEAN_EVENTS_SQL restates the clean layer: distinct messages, payload
 # decoded (invalid UTF-8 as U+FFFD), JSON object fields, ISO-8601 or epoch
 # second timestamps (no zone meaning UTC), validity, normalised event type.

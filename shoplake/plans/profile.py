@@ -97,7 +97,7 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.dataset_profile(catalog_tables(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables,
+# Result SQL (DuckDB dialect) over views named after the input tables,
 # generated from the declared schemas. Tests compare the jobs with these.
 
 _CATALOG = {"products": schemas.PRODUCTS, "categories": schemas.CATEGORIES}

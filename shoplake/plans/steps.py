@@ -189,7 +189,7 @@ def classify_messages(spark, tables_dir):
     return ev.parsed_messages(read_table(spark, tables_dir, "event_messages"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Result SQL (DuckDB dialect) over views named after the input tables.
 
 PROJECT_ALIAS_SQL = """
 SELECT asin AS product_id, title, price, stars, reviews, category_id, isBestSeller, boughtInLastMonth

@@ -94,7 +94,7 @@ def events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-# Reference SQL (DuckDB dialect) of the final tables, over views named after
+# Result SQL (DuckDB dialect) of the final tables, over views named after
 # the input tables.
 
 EVENT_INGEST_SQL = f"""

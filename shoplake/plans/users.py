@@ -75,7 +75,7 @@ def user_engagement(spark, tables_dir):
                               clean(spark, tables_dir, columns=["user_id", "event_type", "event_time"]))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Result SQL (DuckDB dialect) over views named after the input tables.
 
 REQUEST_OUTCOMES_SQL = """
 WITH req AS (SELECT DISTINCT seq, received_at, name, email FROM signups),

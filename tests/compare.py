@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB on the same tables."""
+"""Comparing a Spark result with result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

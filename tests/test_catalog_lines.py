@@ -42,7 +42,7 @@ def _convert(name, raw):
 
 
 def _python_parse(rows):
-    """Sequential reference: one pass per file in line order."""
+    """Sequential parse: one pass per file in line order."""
     by_file = defaultdict(list)
     for r in rows:
         by_file[r.file].append((r.line_no, r.line))
