@@ -111,12 +111,14 @@ def discount_products(products: DataFrame) -> DataFrame:
 def duplicate_asins(products: DataFrame) -> DataFrame:
     """Asins listed more than once, with their distinct listings and price range.
 
-    One shuffle on asin serves both aggregations: grouping by whole rows and
-    then by asin are both clustered by asin.
+    Two aggregations, each combined on the map side: by whole rows (repeated
+    rows collapse before the shuffle, and the distinct rows of one asin spread
+    over partitions because the hash covers every column), then by asin, whose
+    shuffle carries one partial row per asin and partition. A hot asin is
+    never gathered into one task.
     """
     cols = products.columns
-    by_row = (products.repartition("asin")
-              .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
+    by_row = products.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (by_row.groupBy("asin").agg(
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
