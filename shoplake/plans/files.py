@@ -42,3 +42,75 @@ def table_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = product_messages(read_table(spark, tables_dir, "products"))
     publish(out, PRODUCT_TOPIC, path=f"{work_dir(spark)}/topics/{PRODUCT_TOPIC}")
     return out
+
+
+# Result SQL (DuckDB dialect) over views named after the input tables: the
+# same record rules stated with window functions over each file's lines.
+
+def _field_sql(i: int, name: str, kind: str) -> tuple[str, str]:
+    """(value, convertible) expressions of field ``i`` of the split record."""
+    raw = f"fs[{i + 1}]"
+    unq = (f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+           f"THEN CASE WHEN backslash THEN regexp_replace(substr({raw}, 2, length({raw}) - 2), "
+           f"'\\\\(.)', '\\1', 'gs') ELSE replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') END "
+           f"ELSE {raw} END")
+    if kind == "string":
+        return f"CASE WHEN ({unq}) IN ('', 'NA') THEN NULL ELSE ({unq}) END", "true"
+    t = f"trim({unq})"
+    present = f"({t} NOT IN ('', 'NA'))"
+    if kind == "double":
+        good = (f"(regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                f"OR lower({t}) = 'nan')")
+        value = f"CASE WHEN lower({t}) = 'nan' THEN CAST('NaN' AS DOUBLE) ELSE TRY_CAST({t} AS DOUBLE) END"
+    elif kind == "bigint":
+        good = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL)"
+        value = f"TRY_CAST({t} AS BIGINT)"
+    else:
+        good = f"(lower({t}) IN ('true', 'false'))"
+        value = f"(lower({t}) = 'true')"
+    return f"CASE WHEN {present} AND {good} THEN {value} END", f"(NOT {present} OR {good})"
+
+
+_FIELDS = [(i, f.name, f.dataType.simpleString())
+           for i, f in enumerate(csv_records.schemas.PRODUCTS.fields)]
+_TYPED = [_field_sql(i, name, kind) for i, name, kind in _FIELDS]
+
+CSV_RECORDS_SQL = f"""
+WITH l AS (SELECT file, line_no, COALESCE(line, '') AS line FROM catalog_lines),
+s AS (SELECT file, bool_or(contains(line, '\\"')) AS backslash FROM l GROUP BY file),
+b AS (SELECT l.*, s.backslash,
+             CAST(CASE WHEN s.backslash
+                       THEN (length(line) - length(replace(line, '"', '')))
+                            - (length(line) - length(replace(line, '\\"', ''))) // 2
+                       ELSE length(line) - length(replace(line, '"', '')) END AS BIGINT) AS tog
+      FROM l JOIN s USING (file) WHERE line_no >= 1),
+p AS (SELECT *, SUM(tog) OVER (PARTITION BY file ORDER BY line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - tog AS before
+      FROM b),
+k AS (SELECT *, (before % 2 = 1) AS inside, regexp_full_match(line, '\\s*') AS blank FROM p),
+r AS (SELECT *, MAX(CASE WHEN NOT inside AND NOT blank THEN line_no END)
+                  OVER (PARTITION BY file ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec
+      FROM k),
+g AS (SELECT file, rec AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS record,
+             bool_or(backslash) AS backslash
+      FROM r WHERE (inside OR NOT blank) AND rec IS NOT NULL GROUP BY file, rec),
+f AS (SELECT *, CASE WHEN backslash
+                     THEN regexp_extract_all(record, '(?s)(?:^|,)("(?:[^"\\\\]|\\\\.)*"|[^,]*)', 1)
+                     ELSE regexp_extract_all(record, '(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS fs
+      FROM g)
+SELECT file, line_no, record,
+       CASE WHEN len(fs) <> {len(_FIELDS)} THEN 'field_count'
+            WHEN NOT ({' AND '.join(ok for _, ok in _TYPED)}) THEN 'bad_value' END AS reason,
+       {', '.join(f'{value} AS {name}' for (value, _), (_, name, _) in zip(_TYPED, _FIELDS))}
+FROM f
+"""
+
+CATALOG_CSV_LOAD_SQL = f"""
+SELECT file, line_no, {', '.join(name for _, name, _ in _FIELDS)}
+FROM ({CSV_RECORDS_SQL}) r WHERE reason IS NULL
+"""
+
+CATALOG_CSV_QUARANTINE_SQL = f"""
+SELECT file, line_no, record, reason FROM ({CSV_RECORDS_SQL}) r WHERE reason IS NOT NULL
+"""

@@ -67,3 +67,22 @@ def test_catalog_lines_records_types_and_quarantine(spark):
     assert loaded["B6"].title == 'Say "hi", ok'
     bad = {r.line_no: r.reason for r in csv_records.catalog_csv_quarantine(lines).collect()}
     assert bad == {5: "bad_value", 6: "field_count"}
+
+
+def test_result_sql_agrees_on_made_up_lines(spark):
+    import duckdb
+    import pandas as pd
+
+    from shoplake.plans import files
+    from tests.compare import spark_rows, sql_rows
+    # made-up catalog lines for the test, both quoting styles and odd records
+    doubled = "\n".join([HEADER, 'B1,"Mug, ""big""",i,u, 4.5 ,3,9.99,0,1,True,50', 'B2,"Two',
+                         'lines",i,u,NaN,0,1.5,,2,false,0', "", "B3,NA,i,u,,NA,N/A,0,3,False,0",
+                         "B4,short,i,u,1"])
+    backslash = "\n".join([HEADER, 'B6,"Say \\"hi\\", ok",i,u,1,1,1,1,1,False,1', 'B7,"a\\\\",i,u,x,1,1,1,1,False,1'])
+    lines = _lines(spark, {"a.csv": doubled, "b.csv": backslash})
+    con = duckdb.connect()
+    con.register("catalog_lines", pd.DataFrame([r.asDict() for r in lines.collect()]))
+    for job, sql in ((csv_records.catalog_csv_load, files.CATALOG_CSV_LOAD_SQL),
+                     (csv_records.catalog_csv_quarantine, files.CATALOG_CSV_QUARANTINE_SQL)):
+        assert spark_rows(job(lines)) == sql_rows(con, sql)
