@@ -86,6 +86,30 @@ def event_counts_stream(messages: DataFrame, window: str = "1 hour",
         "event_type", "events")
 
 
+def sessions_stream(messages: DataFrame, gap_s: int = 1800,
+                    lateness: str = "3 days") -> DataFrame:
+    """User sessions of the live stream: events less than ``gap_s`` seconds apart
+    share a session.
+
+    Spark merges session windows that touch, so the window gap is one
+    microsecond shorter than ``gap_s``: an event exactly ``gap_s`` after the
+    previous one starts a new session. A session is appended once the
+    event-time watermark passes its end, so late events within ``lateness``
+    still join their session; the same watermark bounds the state that drops
+    repeated offsets.
+    """
+    gap = f"{gap_s * 1_000_000 - 1} microseconds"
+    labelled = ev.parsed_messages(messages)
+    clean = (ev.to_clean(labelled, ["topic"]).withWatermark("event_time", lateness)
+             .dropDuplicatesWithinWatermark(ev.MESSAGE_ID))
+    return clean.groupBy("user_id", F.session_window("event_time", gap)).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
+        F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"),
+    ).select("user_id", "session_start", "session_end", "events", "products", "purchased")
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _source(spark: SparkSession, path: str | None, kafka_options: dict | None) -> DataFrame:
@@ -202,3 +226,11 @@ def run_events_enriched(spark: SparkSession, source: str | None, dimension: Data
                         available_now: bool = True) -> StreamingQuery:
     out = enriched_stream(_source(spark, source, kafka_options), dimension)
     return start(out, checkpoint=checkpoint, path=table, available_now=available_now)
+
+
+def run_user_sessions(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
+                      gap_s: int = 1800, lateness: str = "3 days",
+                      kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append closed user sessions of the event stream to a table."""
+    out = sessions_stream(_source(spark, source, kafka_options), gap_s, lateness)
+    return start(out, checkpoint=checkpoint, path=table, available_now=available_now)

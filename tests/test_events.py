@@ -82,9 +82,9 @@ def test_repeated_offsets_are_dropped(spark):
     assert ev.clean_events(msgs).count() == 1
 
 
-def _write_messages(folder, name, values, first_offset):
+def _write_messages(folder, name, values, first_offset, message_time=None):
     """Land one Parquet file of messages in a topic folder (the broker stand-in)."""
-    t = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    t = message_time or dt.datetime(2026, 1, 1, tzinfo=UTC)
     table = pa.table({
         "key": pa.array([None] * len(values), pa.binary()),
         "value": pa.array([v.encode() for v in values], pa.binary()),

@@ -89,3 +89,31 @@ def test_top_viewed_stream_equals_batch(spark):
     batch = sorted(tuple(r) for r in events.approx_top_products(spark, folder).collect())
     stream = sorted(tuple(r) for r in streams.top_viewed_from_stream(spark, folder).collect())
     assert stream == batch
+
+
+def test_streamed_sessions_equal_batch_sessions_once_closed(spark, scratch_dir):
+    import datetime as dt
+
+    from shoplake.operators import events as ev
+    from shoplake.operators.sessions import user_sessions
+    source = os.path.join(scratch_dir, "topic")
+    table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    base = dt.datetime(2026, 1, 1)
+
+    def event(user, minutes, kind="view"):
+        t = (base + dt.timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        return (f'{{"user_id":"{user}","event_type":"{kind}","product_id":"P{minutes % 3}",'
+                f'"timestamp":"{t}"}}')
+
+    # made-up events for the test: gaps just under and over 30 minutes, ties,
+    # a purchase, and a late user far in the future that closes earlier sessions
+    values = [event("1", 0), event("1", 29), event("1", 59), event("1", 89, "purchase"),
+              event("1", 89), event("2", 10), event("2", 40), event("9", 60 * 24 * 10)]
+    _write_messages(source, "p0", values, 0, dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
+    run_to_end(jobs.run_user_sessions(spark, source, table, ck, lateness="1 hour"))
+    run_to_end(jobs.run_user_sessions(spark, source, table, ck, lateness="1 hour"))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    messages = spark.read.schema(schemas.MESSAGE).parquet(source)
+    batch = sorted(tuple(r) for r in user_sessions(ev.clean_events(messages)).collect()
+                   if r.user_id != "9")
+    assert streamed == batch
