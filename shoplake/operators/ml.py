@@ -144,16 +144,19 @@ def recommend(strengths: DataFrame, n: int = 10, pool: int = 200,
 
 def holdout_split(strengths: DataFrame, min_pairs: int = 5) -> tuple[DataFrame, DataFrame]:
     """(training pairs, held-out pairs): for users with at least ``min_pairs`` pairs,
-    the pair with the latest event (ties by product id) is held out."""
-    w = Window.partitionBy("user_id")
-    ordered = Window.partitionBy("user_id").orderBy(F.col("last_time").desc(),
-                                                    F.col("product_id").desc())
-    marked = (strengths.withColumn("_k", F.count(F.lit(1)).over(w))
-              .withColumn("_r", F.row_number().over(ordered)))
-    held = marked.where((F.col("_k") >= min_pairs) & (F.col("_r") == 1))
-    train = marked.where(~((F.col("_k") >= min_pairs) & (F.col("_r") == 1)))
+    the pair with the latest event (ties by the larger product id) is held out.
+
+    Both the pair count and the latest pair per user are partial
+    aggregations, so a user with a great many pairs is reduced on the map side.
+    """
+    per_user = strengths.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_k"), F.max(F.struct("last_time", "product_id")).alias("_l"))
+    held_keys = per_user.where(F.col("_k") >= min_pairs).select(
+        "user_id", F.col("_l.product_id").alias("product_id"))
     keep = ["user_id", "product_id", "strength", "last_time"]
-    return train.select(*keep), held.select(*keep)
+    held = strengths.join(held_keys, ["user_id", "product_id"], "left_semi").select(*keep)
+    train = strengths.join(held_keys, ["user_id", "product_id"], "left_anti").select(*keep)
+    return train, held
 
 
 def holdout_hit_rates(strengths: DataFrame, n: int = 10) -> DataFrame:

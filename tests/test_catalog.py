@@ -122,3 +122,13 @@ def test_duplicate_titles_ignore_case_and_blanks(spark):
                                  ("d", "   "), ("e", None)])
     out = cat.duplicate_titles(products).collect()
     assert [(r.title_key, r.asin_count, list(r.asins)) for r in out] == [("mug", 3, ["a", "b", "c"])]
+
+
+def test_sample_with_a_row_repeated_a_third_of_the_time(spark):
+    hot = spark.range(0, 300).select(F.lit(-1).cast("long").alias("k"))
+    rest = spark.range(0, 600).select(F.col("id").alias("k"))
+    df = hot.unionByName(rest)
+    a = sorted(r.k for r in sample_exact(df, 450).collect())
+    b = sorted(r.k for r in sample_exact(df.repartition(5, "k"), 450).collect())
+    assert a == b and len(a) == 450
+    assert a.count(-1) <= 300 and len(set(x for x in a if x >= 0)) == sum(1 for x in a if x >= 0)
