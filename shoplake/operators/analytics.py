@@ -186,16 +186,25 @@ def shared_addresses(clean: DataFrame, n: int = 20) -> DataFrame:
 
 
 def abandoned_carts(clean: DataFrame, within_s: int = 86400) -> DataFrame:
-    """(user, product) pairs whose latest cart add saw no purchase within ``within_s``."""
+    """(user, product) pairs whose latest cart add saw no purchase within ``within_s``.
+
+    The latest cart time per pair is an aggregation. Purchases then meet it in
+    an inner join (the purchase side may be split by adaptive skew handling),
+    the pairs with a purchase in the window are reduced to distinct keys, and
+    only then removed from the carts, so both sides of the anti-join hold one
+    row per pair.
+    """
     keyed = clean.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
     carts = (keyed.where(_is("add_to_cart")).groupBy("user_id", "product_id")
              .agg(F.max("event_time").alias("cart_time")))
     buys = keyed.where(_is("purchase")).select("user_id", "product_id",
                                                F.col("event_time").alias("_bought"))
-    cond = ((carts["user_id"] == buys["user_id"]) & (carts["product_id"] == buys["product_id"])
-            & (buys["_bought"] >= carts["cart_time"])
-            & (buys["_bought"] <= carts["cart_time"] + F.expr(f"INTERVAL {within_s} SECONDS")))
-    return carts.join(buys, cond, "left_anti").select("user_id", "product_id", "cart_time")
+    window = ((F.col("_bought") >= F.col("cart_time"))
+              & (F.col("_bought") <= F.col("cart_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
+    bought = (buys.join(carts, ["user_id", "product_id"]).where(window)
+              .select("user_id", "product_id").distinct())
+    return carts.join(bought, ["user_id", "product_id"], "left_anti").select(
+        "user_id", "product_id", "cart_time")
 
 
 def category_funnel(clean: DataFrame, dimension: DataFrame) -> DataFrame:
