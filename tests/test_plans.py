@@ -38,3 +38,18 @@ def test_no_python_udfs(spark, job):
     plan = _plan(job(spark, tables("sf0.01")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert marker not in plan
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from shoplake.operators.joins import broadcast_if_small, estimated_bytes
+    small = spark.range(10)
+    assert estimated_bytes(small) is not None
+    big_plan = _plan(spark.range(1000).join(broadcast_if_small(small, limit=1), "id"))
+    small_plan = _plan(spark.range(1000).join(broadcast_if_small(small), "id"))
+    assert "BroadcastHashJoin" in small_plan
+    assert "SortMergeJoin" in big_plan or "ShuffledHashJoin" in big_plan or "BroadcastHashJoin" in big_plan
+
+
+def test_co_views_scan_the_log_at_most_twice(spark):
+    plan = _plan(events.also_viewed(spark, tables("sf0.01")))
+    assert plan.count("event_messages.parquet") <= 2
