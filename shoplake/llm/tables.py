@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shoplake.session import fresh_dir
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return it as read from there.
+
+    This computes an expensive step once, cuts its lineage, and survives lost
+    executors, since all of them share the folder.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
