@@ -21,7 +21,7 @@ SPAN = 1 << 31          # the golden-ratio points are whole numbers below this
 GOLDEN = 1327217885     # SPAN over the golden ratio, made odd so that no point repeats
 CELLS = 1 << 12         # into which the points fall evenly
 SLOT_RUN = 1 << 16      # slots that are numbered together
-BUCKET_ROWS = 4000      # documents of a source that are laid out together
+BUCKET_ROWS = 1000      # documents of a source that are laid out together
 
 
 @dataclass
