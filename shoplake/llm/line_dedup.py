@@ -107,8 +107,9 @@ def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has columns hash and line; repeats are allowed.
     """
     index, probes = segment_keys(F.col("line"), edits)
-    indexed = lines.select("hash", F.explode(index).alias("key")).distinct()
-    probing = lines.select(F.col("hash").alias("other"), F.explode(probes).alias("key")).distinct()
+    once = lines.dropDuplicates(["hash"])  # sends each text once, not its many keys
+    indexed = once.select("hash", F.explode(index).alias("key"))
+    probing = once.select(F.col("hash").alias("other"), F.explode(probes).alias("key"))
     hits = written(indexed.join(probing, "key").filter("hash != other").select(
         F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(), "hits")
     wanted = hits.select(F.col("a").alias("hash")).union(hits.select("b")).distinct()
