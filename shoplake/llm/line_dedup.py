@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.components import components
 from shoplake.llm.tables import written
+from shoplake.operators.joins import broadcast_if_small
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -113,7 +114,9 @@ def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     hits = written(indexed.join(probing, "key").filter("hash != other").select(
         F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(), "hits")
     wanted = hits.select(F.col("a").alias("hash")).union(hits.select("b")).distinct()
-    texts = written(lines.join(written(wanted, "hit_lines"), "hash", "left_semi")
+    # Sent to all tasks only while small; otherwise the texts are shuffled.
+    wanted = broadcast_if_small(written(wanted, "hit_lines"))
+    texts = written(lines.join(wanted, "hash", "left_semi")
                     .dropDuplicates(["hash"]), "hit_texts")
 
     @F.pandas_udf("boolean")
