@@ -29,15 +29,41 @@ def decode_utf8_strict(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+# ISO-8601 date and time with an optional fraction and an optional offset.
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_LAST_SECOND = 9_000_000_000_000  # microseconds beyond this do not fit in a timestamp
+
+
+def _event_timestamp(value: Column) -> Column:
+    """The instant of a JSON value: ISO-8601 text (UTC without an offset) or whole epoch seconds."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    zoned = F.when(F.regexp_like(text, F.lit(r"(Z|[+-]\d{2}:\d{2})$")), text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = F.try_variant_get(value, "$", "bigint")
+    return (F.when((kind == "STRING") & F.regexp_like(text, F.lit(_TIMESTAMP_TEXT)), zoned.try_cast("timestamp"))
+            .when((kind == "BIGINT") & (F.abs(seconds) < _LAST_SECOND), F.timestamp_seconds(seconds)))
+
+
 def parse_event_json(text: Column | str) -> Column:
     """Parse a user-event JSON object into the five-field payload struct.
 
-    Permissive: a malformed, empty or non-object payload gives all-null fields,
-    a JSON number in a string field becomes its decimal text, and a timestamp
-    that is neither ISO-8601 text nor integer epoch seconds nulls only that
-    field. Text without a zone is read as UTC, whatever the session zone is.
+    Text that is not exactly one JSON object gives all-null fields, a JSON
+    number in a string field becomes its decimal text, and a timestamp that is
+    neither ISO-8601 text nor integer epoch seconds nulls only that field.
+    Text without a zone is read as UTC, whatever the session zone is.
     """
-    return F.from_json(_col(text), schemas.EVENT_PAYLOAD, {"timeZone": "UTC", "mode": "PERMISSIVE"})
+    fields = [f for f in schemas.EVENT_PAYLOAD.fieldNames()]
+    kinds = ", ".join(f"`{f}` {'variant' if f == 'timestamp' else 'string'}" for f in fields)
+    # As elements of an array, text after the object makes the whole unreadable.
+    objects = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{kinds}>>",
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+    def typed(found: Column) -> Column:
+        one = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+        return F.struct(*[(_event_timestamp(one[f]) if f == "timestamp" else one[f]).alias(f) for f in fields])
+
+    # A lambda's argument is computed once, however often it is used.
+    return F.get(F.transform(F.array(objects), typed), F.lit(0))
 
 
 def format_notification(email: Column | str) -> Column:

@@ -4,9 +4,7 @@ The message log has the layout of a Kafka source (key, value, topic,
 partition, offset, timestamp, timestampType). A row that repeats an earlier
 (topic, partition, offset) is a landing copy of the same message.
 
-Every function here works on batch and streaming DataFrames alike, except
-``drop_repeated_offsets`` which needs a watermark when streaming (see
-``drop_repeated_offsets_stream``).
+Functions without an aggregation work on batch and streaming DataFrames alike.
 """
 
 from __future__ import annotations
@@ -33,21 +31,6 @@ def parse_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     return messages.select(*keep, F.inline(F.array(parsed)))
 
 
-def drop_repeated_offsets(df: DataFrame) -> DataFrame:
-    """Keep one row per (topic, partition, offset); such rows are copies of one message."""
-    return df.dropDuplicates(MESSAGE_ID)
-
-
-def drop_repeated_offsets_stream(df: DataFrame, time_col: str = "message_time",
-                                 delay: str = "3 days") -> DataFrame:
-    """Streaming form of ``drop_repeated_offsets`` with bounded state.
-
-    Copies of a message carry its broker time, so adding that time to the key
-    lets the watermark evict state once ``delay`` has passed.
-    """
-    return df.withWatermark(time_col, delay).dropDuplicates(MESSAGE_ID + [time_col])
-
-
 def all_fields_null() -> Column:
     """True when all five payload fields are null (an unreadable message)."""
     present = F.col(PAYLOAD_FIELDS[0]).isNotNull()

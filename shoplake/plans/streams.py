@@ -35,8 +35,9 @@ def bronze_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "bronze_raw")
     run_to_end(jobs.run_bronze_raw(spark, _event_source(tables_dir), f"{base}/table",
                                    f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select(
-        "topic", "partition", "offset", "key", "value", "message_time", "message_date")
+    schema = ("topic string, partition int, offset bigint, key binary, value binary, "
+              "message_time timestamp, message_date date")
+    return spark.read.schema(schema).parquet(f"{base}/table")
 
 
 def run_silver(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -49,19 +50,19 @@ def run_silver(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean_t, _ = run_silver(spark, tables_dir)
-    return read_batches(spark, clean_t).select(*CLEAN_COLUMNS)
+    return read_batches(spark, clean_t, jobs.CLEAN_TABLE).select(*CLEAN_COLUMNS)
 
 
 def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, quarantine_t = run_silver(spark, tables_dir)
-    return read_batches(spark, quarantine_t).select("partition", "offset", "value", "reason")
+    return read_batches(spark, quarantine_t, jobs.QUARANTINE_TABLE).select("partition", "offset", "value", "reason")
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream_dedup")
     run_to_end(jobs.run_stream_dedup(spark, _event_source(tables_dir), f"{base}/table",
                                      f"{base}/checkpoint"))
-    return read_batches(spark, f"{base}/table").select(*CLEAN_COLUMNS)
+    return jobs.first_deliveries(spark, f"{base}/table").select(*CLEAN_COLUMNS)
 
 
 def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,9 @@ def events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(jobs.run_events_enriched(spark, _event_source(tables_dir),
                                         dimension(spark, tables_dir), f"{base}/table",
                                         f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    schema = ("partition int, offset bigint, user_id string, event_type string, product_id string, "
+              "event_time timestamp, title string, category string, price double, message_date date")
+    return read_batches(spark, f"{base}/table", schema).drop("message_date", "batch_id")
 
 
 # Result SQL (DuckDB dialect) of the final tables, over views named after

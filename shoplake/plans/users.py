@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake import schemas
 from shoplake.operators import users as us
 from shoplake.plans.events import CLEAN_EVENTS_SQL, clean
 from shoplake.session import work_dir
+from shoplake.sources import fs
 from shoplake.sources.sinks import append_table, publish
 from shoplake.sources.tables import read_table
 
@@ -29,11 +31,17 @@ def register_and_announce(spark: SparkSession, signups: DataFrame, users: DataFr
     The accepted rows are written once and read back before the append: the
     append changes the users table, and recomputing the anti-join afterwards
     would reject every accepted row. Messages are published only after the
-    users are stored.
+    users are stored. A rerun stores and announces only users that the table
+    does not have yet.
     """
     accepted = us.register_users(signups, users).checkpoint(eager=True)
-    append_table(accepted, users_table)
-    publish(us.user_notifications(accepted), NOTICE_TOPIC, kafka_options=kafka_options,
+    new = accepted
+    if fs.exists(spark, users_table):
+        stored = spark.read.schema(schemas.USERS).parquet(users_table)
+        new = accepted.join(stored.select("email"), "email", "left_anti").select(
+            *accepted.columns).checkpoint(eager=True)
+    append_table(new, users_table)
+    publish(us.user_notifications(new), NOTICE_TOPIC, kafka_options=kafka_options,
             path=topic_path)
     return accepted
 

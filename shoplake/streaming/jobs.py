@@ -6,9 +6,10 @@ checkpoint. With ``available_now=True`` a run drains all available input and
 stops; otherwise it runs until stopped. Restarting with the same checkpoint
 resumes after the last committed micro-batch.
 
-Repeated offsets are dropped with ``dropDuplicatesWithinWatermark`` on the
-broker time, so the de-duplication state is evicted after ``delay`` instead
-of growing with the topic.
+A message that lands again under its old offset is dropped however late it
+comes: copies share their message time, so each micro-batch looks them up in
+the tables written so far, among the messages of its own dates only. No
+message is lost for being late.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions import decode_utf8_strict, utc_date
 from shoplake.operators import events as ev
 from shoplake.operators.joins import broadcast_if_small
-from shoplake.sources import fs
 from shoplake.sources.messages import read_message_stream
 from shoplake.streaming.runner import read_batches, start, write_batch_once
 
-DEDUP_DELAY = "7 days"
+SEEN = "topic string, partition int, offset bigint, batch_id int, message_date date"
+CLEAN_TABLE = ("partition int, offset bigint, user_id string, event_type string, product_id string, "
+               "ip_address string, event_time timestamp, topic string, batch_id int, message_date date")
+QUARANTINE_TABLE = ("partition int, offset bigint, value binary, reason string, topic string, "
+                    "batch_id int, message_date date")
 
 
 # ----------------------------------------------------------- transformations
@@ -41,19 +45,21 @@ def bronze_stream(messages: DataFrame) -> DataFrame:
                            utc_date("timestamp").alias("message_date"))
 
 
-def labelled_stream(messages: DataFrame, keep_value: bool = True,
-                    delay: str = DEDUP_DELAY) -> DataFrame:
-    """Parsed, labelled messages with repeated offsets dropped (bounded state)."""
-    labelled = ev.parsed_messages(messages, keep_value=keep_value)
-    return labelled.withWatermark("message_time", delay).dropDuplicatesWithinWatermark(
-        ev.MESSAGE_ID)
+def new_messages(batch: DataFrame, tables: list[str], batch_id: int) -> DataFrame:
+    """Messages of a micro-batch that no earlier batch has written to one of ``tables``.
 
-
-def clean_stream(messages: DataFrame, extra: list[str] | None = None,
-                 delay: str = DEDUP_DELAY) -> DataFrame:
-    """Clean events of a message stream."""
-    extra = list(extra or [])
-    return ev.to_clean(labelled_stream(messages, "value" in extra, delay), extra)
+    Adds the message date, by which the tables are partitioned; only the dates
+    of the batch are read.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(ev.MESSAGE_ID).withColumn("message_date", utc_date("message_time"))
+    dates = [r[0] for r in batch.select("message_date").distinct().collect()]  # one for each day
+    for table in tables:
+        seen = read_batches(spark, table, SEEN).filter(
+            (F.col("batch_id") != batch_id) & F.col("message_date").isin(dates))
+        batch = batch.join(seen.select(*ev.MESSAGE_ID, "message_date"), [*ev.MESSAGE_ID, "message_date"],
+                           "left_anti")
+    return batch
 
 
 def replay_stream(notices: DataFrame) -> DataFrame:
@@ -61,13 +67,10 @@ def replay_stream(notices: DataFrame) -> DataFrame:
     return notices.select("partition", "offset", decode_utf8_strict("value").alias("message"))
 
 
-def enriched_stream(messages: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Clean events with title, category and price of their product (stream-static join)."""
-    clean = clean_stream(messages)
+def enrich(clean: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Clean events with title, category and price of their product."""
     dim = broadcast_if_small(dimension.select("product_id", "title", "category", "price"))
-    return clean.join(dim, "product_id", "left").select(
-        "partition", "offset", "user_id", "event_type", "product_id", "event_time", "title",
-        "category", "price")
+    return clean.join(dim, "product_id", "left")
 
 
 def event_counts_stream(messages: DataFrame, window: str = "1 hour",
@@ -143,75 +146,83 @@ def run_silver(spark: SparkSession, source: str | None, clean_table: str, quaran
                checkpoint: str, *, kafka_options: dict | None = None,
                available_now: bool = True) -> StreamingQuery:
     """Clean events and quarantined messages, two tables from one stream."""
-    labelled = labelled_stream(_source(spark, source, kafka_options), keep_value=True)
+    labelled = ev.parsed_messages(_source(spark, source, kafka_options), keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = new_messages(batch, [clean_table, quarantine_table], batch_id).persist()
         try:
-            write_batch_once(ev.to_clean(batch), clean_table, batch_id)
-            write_batch_once(ev.to_quarantine(batch), quarantine_table, batch_id)
+            write_batch_once(ev.to_clean(batch, ["topic", "message_date"]), clean_table, batch_id,
+                             partition_by=["message_date"])
+            refused = batch.where(F.col("reason").isNotNull()).select(
+                "partition", "offset", "value", "reason", "topic", "message_date")
+            write_batch_once(refused, quarantine_table, batch_id, partition_by=["message_date"])
         finally:
             batch.unpersist()
 
     return start(labelled, checkpoint=checkpoint, foreach_batch=write, available_now=available_now)
 
 
-def run_stream_dedup(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
-                     lookback_days: int = 7, kafka_options: dict | None = None,
-                     available_now: bool = True) -> StreamingQuery:
-    """Clean events with redelivered payloads dropped, keeping the first delivery.
-
-    Within a micro-batch the earliest delivery of each payload (message time,
-    then partition, then offset) wins exactly. Payloads delivered in earlier
-    batches are found in the output table, read only for the last
-    ``lookback_days`` of arrival dates (partition pruning), which bounds the
-    state each batch reads.
+def _run_on_clean(spark: SparkSession, source: str | None, table: str, checkpoint: str, change,
+                  kafka_options: dict | None, available_now: bool, keep_value: bool = False) -> StreamingQuery:
+    """Append ``change(clean events)`` of every new message to ``table``.
+
+    The result must keep topic, partition, offset and message_date, so that
+    copies of its messages are found later.
     """
-    clean = clean_stream(_source(spark, source, kafka_options), extra=["message_time", "value"])
-    keep = ["message_time", "partition", "offset", "user_id", "event_type", "product_id",
-            "ip_address", "event_time"]
+    labelled = ev.parsed_messages(_source(spark, source, kafka_options), keep_value=keep_value)
+    extra = ["topic", "message_date", "message_time", *(["value"] if keep_value else [])]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        digested = batch.select(F.sha2("value", 256).alias("value_digest"), *keep)
-        best = digested.groupBy("value_digest").agg(F.min(F.struct(*keep)).alias("_b")).select(
-            "value_digest", "_b.*").withColumn("message_date", utc_date("message_time"))
-        if fs.exists(spark, table):
-            first_day = best.agg(F.min("message_date")).first()[0]
-            if first_day is not None:
-                seen = (read_batches(spark, table)
-                        .where((F.col("message_date") >= F.date_sub(F.lit(first_day), lookback_days))
-                               & (F.col("batch_id") != batch_id))
-                        .select("value_digest"))
-                best = best.join(seen, "value_digest", "left_anti")
-        write_batch_once(best, table, batch_id, partition_by=["message_date"])
-
-    return start(clean, checkpoint=checkpoint, foreach_batch=write, available_now=available_now)
+        new = new_messages(batch.where(F.col("reason").isNull()), [table], batch_id)
+        write_batch_once(change(ev.to_clean(new, extra)), table, batch_id, partition_by=["message_date"])
 
+    return start(labelled, checkpoint=checkpoint, foreach_batch=write, available_now=available_now)
 
-def run_product_view_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
-                            kafka_options: dict | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Running view counts per product; each micro-batch appends its updated counts.
 
-    The counts live in the streaming state store (checkpointed); the table
-    keeps every update with its batch id, and the latest one per product is
-    the current count (see ``latest_counts``).
+DELIVERY = ["message_time", "partition", "offset", "user_id", "event_type", "product_id", "ip_address",
+            "event_time"]
+DELIVERIES_TABLE = ("message_time timestamp, partition int, offset bigint, user_id string, event_type string, "
+                    "product_id string, ip_address string, event_time timestamp, value_digest string, "
+                    "topic string, batch_id int, message_date date")
+
+
+def run_stream_dedup(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
+                     kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Log the deliveries of every payload; ``first_deliveries`` reads the earliest of each.
+
+    Redelivered payloads may come at any time and in any order, so the choice
+    is made on reading.
     """
-    clean = clean_stream(_source(spark, source, kafka_options))
-    counts = (clean.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("views")))
+    def change(clean: DataFrame) -> DataFrame:
+        return clean.select(*DELIVERY, F.sha2("value", 256).alias("value_digest"), "topic", "message_date")
+
+    return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now,
+                         keep_value=True)
+
+
+def first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """The clean event with the earliest message time (then partition, offset) of each payload."""
+    return read_batches(spark, table, DELIVERIES_TABLE).groupBy("value_digest").agg(
+        F.min(F.struct(*DELIVERY)).alias("first")).select("first.*")
+
+
+VIEWS_TABLE = "product_id string, topic string, partition int, offset bigint, batch_id int, message_date date"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table, batch_id)
 
-    return start(counts, checkpoint=checkpoint, output_mode="update", foreach_batch=write,
-                 available_now=available_now)
+def run_product_view_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
+                            kafka_options: dict | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """Append the product views of each micro-batch; ``latest_counts`` sums them up."""
+    def change(clean: DataFrame) -> DataFrame:
+        views = clean.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
+        return views.select("product_id", *ev.MESSAGE_ID, "message_date")
+
+    return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now)
 
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current count per product from the update log of ``run_product_view_counts``."""
-    updates = read_batches(spark, table)
-    return updates.groupBy("product_id").agg(F.max_by("views", "batch_id").alias("views"))
+    """Current view count per product from the table of ``run_product_view_counts``."""
+    return read_batches(spark, table, VIEWS_TABLE).groupBy("product_id").agg(F.count("*").alias("views"))
 
 
 def run_event_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
@@ -224,8 +235,12 @@ def run_event_counts(spark: SparkSession, source: str | None, table: str, checkp
 def run_events_enriched(spark: SparkSession, source: str | None, dimension: DataFrame, table: str,
                         checkpoint: str, *, kafka_options: dict | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    out = enriched_stream(_source(spark, source, kafka_options), dimension)
-    return start(out, checkpoint=checkpoint, path=table, available_now=available_now)
+    def change(clean: DataFrame) -> DataFrame:
+        return enrich(clean, dimension).select(
+            "partition", "offset", "user_id", "event_type", "product_id", "event_time", "title",
+            "category", "price", "topic", "message_date")
+
+    return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now)
 
 
 def run_user_sessions(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,

@@ -7,9 +7,9 @@ micro-batch ended.
 
 Spark's file sink is exactly-once by itself. Jobs that write several tables
 from one stream use ``foreachBatch`` with ``write_batch_once``: each batch
-goes to its own ``batch_id=N`` folder, and a batch whose folder is already
-committed (Spark's ``_SUCCESS`` marker) is skipped when it is replayed after a
-failure, so a restart neither loses nor repeats rows.
+goes to its own ``batch_id=N`` folder, and a batch that is already committed
+(Spark's ``_SUCCESS`` marker) is skipped when it is replayed after a failure,
+so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -53,26 +53,44 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def _attempts(spark: SparkSession, folder: str) -> tuple[int, list[str]]:
+    """How many attempts at a batch there are, and the folder of the committed one, if any."""
+    names = [n for n in fs.child_names(spark, folder) if n.startswith("attempt=")]
+    done = [f"{folder}/{n}" for n in names if fs.exists(spark, f"{folder}/{n}/_SUCCESS")]
+    return len(names), done[:1]
+
+
 def write_batch_once(df: DataFrame, path: str, batch_id: int, *, fmt: str = "parquet",
                      partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows unless that batch was committed before.
 
-    Returns False when the batch was already committed (a replay).
+    Returns False when the batch was already committed (a replay). What a
+    failed attempt has left is neither read nor removed: each attempt has a
+    folder of its own.
     """
     spark: SparkSession = df.sparkSession
     target = batch_folder(path, batch_id)
-    if fs.exists(spark, f"{target}/_SUCCESS"):
+    number, done = _attempts(spark, target)
+    if done:
         return False
-    writer = df.write.format(fmt).mode("append")
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    writer.save(f"{target}/attempt={number}")
     return True
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, *, fmt: str = "parquet") -> DataFrame:
-    """All rows written by ``write_batch_once`` below ``path`` (with a batch_id column)."""
-    reader = spark.read.format(fmt)
+    """All rows of the batches committed by ``write_batch_once`` below ``path``.
+
+    Adds the batch_id. A ``schema`` is needed where no batch may have rows.
+    """
+    path = path.rstrip("/")
+    folders = [folder for name in fs.child_names(spark, path) if name.startswith("batch_id=")
+               for folder in _attempts(spark, f"{path}/{name}")[1]]
+    if schema is not None and not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(folders).drop("attempt")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.functions import parse_event_json
 from shoplake.operators import events as ev
 from shoplake.streaming import jobs
 from shoplake.streaming.runner import run_to_end
@@ -112,3 +113,22 @@ def test_restart_neither_loses_nor_repeats(spark, scratch_dir):
     assert run() == 2
     _write_messages(source, "part-1", [payload], 2)
     assert run() == 3
+
+
+def test_only_one_strict_json_object_is_read(spark):
+    # Made-up payloads: single quotes, trailing text, two objects, an array.
+    good = '{"user_id":"1"}'
+    texts = ["{'user_id':'1'}", good + " rest", good + good, good + "," + good, f"[{good}]", "", None, good]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", parse_event_json("t").alias("e")).orderBy("i").collect()
+    assert [r.e.user_id for r in rows] == [None] * (len(texts) - 1) + ["1"]
+
+
+def test_timestamps_need_a_full_date_and_time(spark):
+    loose = ['"12:30"', '"2026"', '"2026-01-01"', '"2026-1-2T3:4:5"', '"2026-01-01T00:00:00 Europe/Paris"',
+             '"1767225600"', "1767225600.5", "true"]
+    strict = ['"2026-01-01T00:00:00"', '"2026-01-01 07:00:00.000000+07:00"', "1767225600"]
+    rows = spark.createDataFrame([('{"user_id":"1","timestamp":%s}' % t,) for t in loose + strict], "t string").select(
+        F.unix_seconds(parse_event_json("t")["timestamp"]).alias("s"), parse_event_json("t")["user_id"].alias("u")).collect()
+    assert [r.s for r in rows] == [None] * len(loose) + [1767225600] * len(strict)
+    assert {r.u for r in rows} == {"1"}

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.plans import streams
 from shoplake.streaming import jobs
-from shoplake.streaming.runner import read_batches, run_to_end
+from shoplake.streaming.runner import read_batches, run_to_end, write_batch_once
 from tests.test_events import _write_messages
 
 # Made-up payloads for the test.
@@ -40,11 +41,11 @@ def test_stream_dedup_keeps_first_delivery_across_batches(spark, scratch_dir):
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
     _write_messages(source, "p0", [GOOD, GOOD, OTHER], 0)
     run_to_end(jobs.run_stream_dedup(spark, source, table, ck))
-    first = sorted((r.offset, r.user_id) for r in read_batches(spark, table).collect())
+    first = sorted((r.offset, r.user_id) for r in jobs.first_deliveries(spark, table).collect())
     assert first == [(0, "1"), (2, "2")]
     _write_messages(source, "p1", [GOOD, OTHER], 3)
     run_to_end(jobs.run_stream_dedup(spark, source, table, ck))
-    assert sorted((r.offset, r.user_id) for r in read_batches(spark, table).collect()) == first
+    assert sorted((r.offset, r.user_id) for r in jobs.first_deliveries(spark, table).collect()) == first
 
 
 def test_view_counts_survive_restart(spark, scratch_dir):
@@ -117,3 +118,49 @@ def test_streamed_sessions_equal_batch_sessions_once_closed(spark, scratch_dir):
     batch = sorted(tuple(r) for r in user_sessions(ev.clean_events(messages)).collect()
                    if r.user_id != "9")
     assert streamed == batch
+
+
+def _land(spark, source: str, rows: list[tuple]) -> None:
+    """Append messages (offset, message time, value) to a topic's folder; made up for the tests."""
+    frame = spark.createDataFrame(rows, "offset bigint, at string, value string").select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.col("at").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    frame.coalesce(1).write.mode("append").parquet(source)
+
+
+def test_messages_that_land_weeks_late_are_kept_once(spark, scratch_dir):
+    source, ck = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "ck")
+    clean_t, quar_t = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    landings = [[(5, "2026-03-20 00:00:00", GOOD)],
+                [(1, "2026-01-02 00:00:00", GOOD), (2, "2026-01-02 00:00:01", BAD)],
+                [(5, "2026-03-20 00:00:00", GOOD), (2, "2026-01-02 00:00:01", BAD), (6, "2026-03-21 00:00:00", OTHER)]]
+    for rows in landings:
+        _land(spark, source, rows)
+        run_to_end(jobs.run_silver(spark, source, clean_t, quar_t, ck))
+    assert sorted(r.offset for r in read_batches(spark, clean_t).collect()) == [1, 5, 6]
+    assert [r.offset for r in read_batches(spark, quar_t).collect()] == [2]
+
+
+def test_the_earliest_delivery_wins_in_whatever_order_they_land(spark, scratch_dir):
+    source, table, ck = (os.path.join(scratch_dir, x) for x in ("topic", "table", "ck"))
+    for row in [(7, "2026-02-20 00:00:00", GOOD), (9, "2026-03-25 00:00:00", GOOD), (3, "2026-01-05 00:00:00", GOOD)]:
+        _land(spark, source, [row])
+        run_to_end(jobs.run_stream_dedup(spark, source, table, ck))
+    assert [r.offset for r in jobs.first_deliveries(spark, table).collect()] == [3]
+
+
+def test_a_replayed_batch_ignores_its_half_written_attempt(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    rows = spark.range(3)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=0/attempt=0")
+    assert write_batch_once(rows, table, 0)
+    assert not write_batch_once(rows, table, 0)
+    assert read_batches(spark, table).count() == 3
+
+
+def test_an_empty_topic_gives_empty_tables(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([], schemas.MESSAGE).write.parquet(os.path.join(folder, "event_messages.parquet"))
+    for job in (streams.bronze_raw, streams.silver_clean, streams.stream_dedup_events):
+        assert job(spark, folder).count() == 0

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators import users as us
+from shoplake.plans.users import register_and_announce
+from shoplake.session import work_dir
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -72,3 +74,13 @@ def test_notification_text(spark):
     accepted = spark.createDataFrame([(1, "n", " a@example.com")], schemas.USERS)
     value = us.user_notifications(accepted).first().value
     assert bytes(value) == b"New user created:  a@example.com"
+
+
+def test_registering_twice_stores_and_announces_once(spark, scratch_dir):
+    signups = spark.createDataFrame([(1, "a", "a@example.com"), (2, "b", "b@example.com")],
+                                    "seq bigint, name string, email string").withColumn("received_at", F.current_timestamp())
+    users, topic = f"{scratch_dir}/users", f"{scratch_dir}/topic"
+    work_dir(spark)
+    for _ in range(2):
+        assert register_and_announce(spark, signups, _users(spark, []), users, topic).count() == 2
+    assert spark.read.parquet(users).count() == spark.read.parquet(topic).count() == 2
