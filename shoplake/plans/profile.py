@@ -9,7 +9,7 @@ from shoplake.operators import profiling as prof
 from shoplake.operators.sampling import sample_exact
 from shoplake.session import fresh_dir
 from shoplake.sources.csv import read_csv_typed, write_csv
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_table, table_path
 
 SAMPLE_ROWS = 100_000
 SAMPLE_SEED = 42
@@ -25,7 +25,9 @@ def table_shape(spark, tables_dir):
 
 
 def column_types(spark, tables_dir):
-    return prof.column_types(spark, catalog_tables(spark, tables_dir))
+    """Types as the files themselves declare them, so that a changed table shows."""
+    stored = {name: spark.read.parquet(table_path(tables_dir, name)) for name in catalog_tables(spark, tables_dir)}
+    return prof.column_types(spark, stored)
 
 
 def table_size(spark, tables_dir):
