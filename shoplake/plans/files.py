@@ -44,15 +44,22 @@ def table_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Result SQL (DuckDB dialect) over views named after the input tables: the
-# same record rules stated with window functions over each file's lines.
+# Result SQL (DuckDB dialect) over views named after the input tables. It reads
+# each file as one text: a record is a list of fields that ends with its line,
+# or else, when a quote is never closed, a single line.
+
+_INSIDE = r'(?:[^"\\]|""|\\+"|\\+[^"\\])*'
+_FIELD = rf'(?:"{_INSIDE}"(?:[^",\n][^,\n]*)?|(?:[^",\n][^,\n]*)?)'
+_RECORD = rf'(?:{_FIELD},)*{_FIELD}\n|[^\n]*\n'
+_SPLIT = rf',("{_INSIDE}"(?:[^",][^,]*)?|"(?s:.*)|[^",][^,]*|)'
+
 
 def _field_sql(i: int, name: str, kind: str) -> tuple[str, str]:
     """(value, convertible) expressions of field ``i`` of the split record."""
     raw = f"fs[{i + 1}]"
-    unq = (f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
-           f"THEN CASE WHEN backslash THEN regexp_replace(substr({raw}, 2, length({raw}) - 2), "
-           f"'\\\\(.)', '\\1', 'gs') ELSE replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') END "
+    inner = f"""regexp_extract({raw}, '^"({_INSIDE})"(?:[^"]|$)', 1)"""
+    unq = (f"""CASE WHEN regexp_matches({raw}, '^"{_INSIDE}"(?:[^"]|$)') """
+           f"""THEN regexp_replace({inner}, '""|\\\\"', '"', 'g') || substr({raw}, length({inner}) + 3) """
            f"ELSE {raw} END")
     if kind == "string":
         return f"CASE WHEN ({unq}) IN ('', 'NA') THEN NULL ELSE ({unq}) END", "true"
@@ -75,37 +82,31 @@ _FIELDS = [(i, f.name, f.dataType.simpleString())
            for i, f in enumerate(csv_records.schemas.PRODUCTS.fields)]
 _TYPED = [_field_sql(i, name, kind) for i, name, kind in _FIELDS]
 
-CSV_RECORDS_SQL = f"""
-WITH l AS (SELECT file, line_no, COALESCE(line, '') AS line FROM catalog_lines),
-s AS (SELECT file, bool_or(contains(line, '\\"')) AS backslash FROM l GROUP BY file),
-b AS (SELECT l.*, s.backslash,
-             CAST(CASE WHEN s.backslash
-                       THEN (length(line) - length(replace(line, '"', '')))
-                            - (length(line) - length(replace(line, '\\"', ''))) // 2
-                       ELSE length(line) - length(replace(line, '"', '')) END AS BIGINT) AS tog
-      FROM l JOIN s USING (file) WHERE line_no >= 1),
-p AS (SELECT *, SUM(tog) OVER (PARTITION BY file ORDER BY line_no
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - tog AS before
-      FROM b),
-k AS (SELECT *, (before % 2 = 1) AS inside, regexp_full_match(line, '\\s*') AS blank FROM p),
-r AS (SELECT *, MAX(CASE WHEN NOT inside AND NOT blank THEN line_no END)
-                  OVER (PARTITION BY file ORDER BY line_no
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec
-      FROM k),
-g AS (SELECT file, rec AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS record,
-             bool_or(backslash) AS backslash
-      FROM r WHERE (inside OR NOT blank) AND rec IS NOT NULL GROUP BY file, rec),
-f AS (SELECT *, CASE WHEN backslash
-                     THEN regexp_extract_all(record, '(?s)(?:^|,)("(?:[^"\\\\]|\\\\.)*"|[^,]*)', 1)
-                     ELSE regexp_extract_all(record, '(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END AS fs
-      FROM g)
-SELECT file, line_no, record,
+
+def records_sql(table: str, first: str = "") -> str:
+    """Parsed records of ``table``; ``first`` names a column to take from a record's first line."""
+    nos = f"list({first} ORDER BY line_no)" if first else "NULL"
+    return f"""
+WITH t AS (SELECT file, string_agg(COALESCE(line, '') || chr(10), '' ORDER BY line_no) AS body,
+                  list(line_no ORDER BY line_no) AS nos, {nos} AS firsts
+           FROM {table} WHERE line_no >= 1 GROUP BY file),
+r AS (SELECT file, nos, firsts, unnest(regexp_extract_all(body, '{_RECORD}')) AS record,
+             generate_subscripts(regexp_extract_all(body, '{_RECORD}'), 1) AS k FROM t),
+n AS (SELECT *, length(record) - length(replace(record, chr(10), '')) AS n_lines FROM r),
+g AS (SELECT *, CAST(SUM(n_lines) OVER (PARTITION BY file ORDER BY k) - n_lines + 1 AS BIGINT) AS nth FROM n),
+f AS (SELECT file, nos[nth] AS line_no, firsts[nth] AS first_value, record[:-2] AS record,
+             regexp_extract_all(',' || record[:-2], '{_SPLIT}', 1) AS fs
+      FROM g WHERE NOT regexp_full_match(record, '\\s*'))
+SELECT file, line_no, record, first_value,
        CASE WHEN len(fs) <> {len(_FIELDS)} THEN 'field_count'
             WHEN NOT ({' AND '.join(ok for _, ok in _TYPED)}) THEN 'bad_value' END AS reason,
        {', '.join(f'{value} AS {name}' for (value, _), (_, name, _) in zip(_TYPED, _FIELDS))}
 FROM f
 """
 
+
+CSV_RECORDS_SQL = records_sql("catalog_lines")
+
 CATALOG_CSV_LOAD_SQL = f"""
 SELECT file, line_no, {', '.join(name for _, name, _ in _FIELDS)}
 FROM ({CSV_RECORDS_SQL}) r WHERE reason IS NULL

@@ -72,6 +72,13 @@ CATALOG_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CATALOG_UPDATES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 TABLES = {
     "products": PRODUCTS,
     "categories": CATEGORIES,
@@ -80,4 +87,5 @@ TABLES = {
     "users": USERS,
     "signups": SIGNUPS,
     "catalog_lines": CATALOG_LINES,
+    "catalog_updates": CATALOG_UPDATES,
 }

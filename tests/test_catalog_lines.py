@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import math
 from collections import defaultdict
 
 import pytest
 
 from shoplake import schemas
+from shoplake.operators import csv_records
 from shoplake.plans import files
 from shoplake.sources.tables import read_table
 from tests.conftest import tables
@@ -41,41 +40,56 @@ def _convert(name, raw):
     raise ValueError(text)
 
 
+def _split(text):
+    """Read a whole file character by character: (first line, raw text, fields, closed) per record."""
+    at, line = 0, 1
+    while at < len(text):
+        begin, fields, closed = at, [], True
+        while True:
+            field = ""
+            if text[at] == '"':
+                at += 1
+                while at < len(text) and (text[at] != '"' or text[at + 1:at + 2] == '"'):
+                    if text[at] == '"' or text[at:at + 2] == '\\"':
+                        field, at = field + '"', at + 2
+                    else:
+                        field, at = field + text[at], at + 1
+                closed = at < len(text)
+                at += 1
+            while closed and text[at] not in ",\n":
+                field, at = field + text[at], at + 1
+            fields.append(field)
+            if not closed or text[at] == "\n":
+                break
+            at += 1
+        if not closed:  # the quote opened nothing
+            at = text.index("\n", begin)
+        yield line, text[begin:at], fields, closed
+        line += text.count("\n", begin, at + 1)
+        at += 1
+
+
 def _python_parse(rows):
-    """Sequential parse: one pass per file in line order."""
+    """Sequential parse of each file in line order."""
     by_file = defaultdict(list)
     for r in rows:
         by_file[r.file].append((r.line_no, r.line))
     loaded, bad = {}, {}
     for name, lines in by_file.items():
         lines.sort()
-        backslash = any('\\"' in (t or "") for _, t in lines)
-        records, current, start, quotes = [], [], None, 0
-        for no, text in lines[1:]:
-            text = text or ""
-            toggles = text.count('"') - (text.count('\\"') if backslash else 0)
-            if quotes % 2 == 0:
-                if text.strip() == "":
-                    continue
-                current, start = [text], no
-            else:
-                current.append(text)
-            quotes += toggles
-            if quotes % 2 == 0:
-                records.append((start, "\n".join(current)))
-        if quotes % 2 == 1 and current:
-            records.append((start, "\n".join(current)))
-        for start, record in records:
-            reader = csv.reader(io.StringIO(record), doublequote=not backslash,
-                                escapechar="\\" if backslash else None, strict=False)
-            fields = next(reader)
-            if len(fields) != len(FIELDS):
-                bad[(name, start)] = "field_count"
+        for no, record, fields, closed in _split("".join((text or "") + "\n" for _, text in lines[1:])):
+            start = lines[no][0]
+            if not record.strip():
                 continue
-            try:
-                loaded[(name, start)] = tuple(_convert(f.name, v) for f, v in zip(FIELDS, fields))
-            except ValueError:
-                bad[(name, start)] = "bad_value"
+            if not closed:
+                bad[(name, start)] = "field_count"
+            elif len(fields) != len(FIELDS):
+                bad[(name, start)] = "field_count"
+            else:
+                try:
+                    loaded[(name, start)] = tuple(_convert(f.name, v) for f, v in zip(FIELDS, fields))
+                except ValueError:
+                    bad[(name, start)] = "bad_value"
     return loaded, bad
 
 
@@ -95,3 +109,24 @@ def test_matches_sequential_parse(spark, scale):
     assert set(got) == set(want_loaded)
     assert all(_same(got[k], want_loaded[k]) for k in got)
     assert got_bad == want_bad
+
+
+def test_quotes_of_both_styles_and_stray_ones(spark, monkeypatch):
+    # made-up catalog lines for the test
+    rest = ",i,u,1,1,1,1,1,False,1"
+    lines = ["header", 'A1,"a ""b"" c"' + rest, 'A2,"say \\"hi\\", ok"' + rest, "A3,C:\\temp" + rest,
+             'A4,"C:\\temp"' + rest, 'A5,5" pipe' + rest, 'A6,"two', "", '5"" lines" x' + rest, "", "," + rest[1:] + ",1",
+             'A7,"x', 'y","z', '",u,1,1,1,1,1,False,1', "A8," + '""' * 200_000 + rest, 'A9,"' + '""' * 200_000 + '"' + rest,
+             'B1,"never closed' + rest, "B2,fine" + rest, "", "B3,fine too" + rest]
+    rows = [(f, i, line) for f in ("a.csv", "b.csv") for i, line in enumerate(lines if f == "a.csv" else lines[:13])]
+    table = spark.createDataFrame(rows, schemas.CATALOG_LINES)
+    want, want_bad = _python_parse(table.collect())
+    for per_bucket in (65536, 3):  # a small bucket makes records and states cross its borders
+        monkeypatch.setattr(csv_records, "LINES_PER_BUCKET", per_bucket)
+        got = {(r.file, r.line_no): tuple(r[f.name] for f in FIELDS) for r in csv_records.catalog_csv_load(table).collect()}
+        assert got == want
+        assert {(r.file, r.line_no): r.reason for r in csv_records.catalog_csv_quarantine(table).collect()} == want_bad
+    titles = {row[0]: row[1] for (f, _), row in want.items() if f == "a.csv"}
+    assert titles["A1"] == 'a "b" c' and titles["A2"] == 'say "hi", ok' and titles["A5"] == '5" pipe'
+    assert titles["A3"] == titles["A4"] == "C:\\temp" and titles["A6"] == 'two\n\n5" lines x'
+    assert titles["A7"] == "x\ny" and {"B2", "B3"} <= set(titles) and "B1" not in titles
