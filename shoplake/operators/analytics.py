@@ -8,7 +8,7 @@ one task. Joins to the catalog happen after events are aggregated per product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import iso_weekday, utc_date, utc_hour
@@ -113,27 +113,19 @@ def event_lateness(clean_with_message_time: DataFrame, late_after_s: float = 360
 def event_quality_report(labelled: DataFrame, products: DataFrame) -> DataFrame:
     """Per UTC day of arrival, counts of unreadable, incomplete and suspicious messages.
 
-    ``labelled`` is the parsed message log with repeated offsets dropped.
-    Unknown products are found by a left join to the distinct asins, keyed by
-    product id after events are reduced to (arrival day, product) counts.
+    ``labelled`` is the parsed message log with repeated offsets dropped. It is
+    counted by day and product first; only those counts meet the catalog.
     """
-    all_null = all_fields_null()
     day = utc_date("message_time").alias("arrival_date")
-    base = labelled.groupBy(day).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(all_null).alias("unparsed"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("event_type").isNull()).alias("null_event_type"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        F.count_if(F.col("timestamp") > F.col("message_time")).alias("future_timestamp"))
-    per_product = (labelled.where(F.col("product_id").isNotNull())
-                   .groupBy(day, "product_id").agg(F.count(F.lit(1)).alias("_n")))
-    asins = products.select(F.col("asin").alias("product_id")).distinct()
-    unknown = (per_product.join(asins, "product_id", "left_anti")
-               .groupBy("arrival_date").agg(F.sum("_n").alias("unknown_product")))
-    return base.join(unknown, "arrival_date", "left").select(
-        "arrival_date", "messages", "unparsed", "null_user", "null_event_type", "null_timestamp",
-        "future_timestamp",
-        F.coalesce("unknown_product", F.lit(0)).cast("bigint").alias("unknown_product"))
+    counts = {"messages": F.lit(True), "unparsed": all_fields_null(), "null_user": F.col("user_id").isNull(),
+              "null_event_type": F.col("event_type").isNull(), "null_timestamp": F.col("timestamp").isNull(),
+              "future_timestamp": F.col("timestamp") > F.col("message_time")}
+    per_product = labelled.groupBy(day, "product_id").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    asins = products.select("asin").distinct()
+    joined = per_product.join(asins, F.col("product_id") == F.col("asin"), "left")
+    unknown = F.when(F.col("product_id").isNotNull() & F.col("asin").isNull(), F.col("messages")).otherwise(0)
+    return joined.groupBy("arrival_date").agg(*[F.sum(n).alias(n) for n in counts],
+                                              F.sum(unknown).alias("unknown_product"))
 
 
 def product_features(clean: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -176,6 +168,17 @@ def popular_products(strengths: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select("rank", "product_id", "popularity")
 
 
+def approx_top_products(clean: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """About the ``n`` most viewed products, from a sketch that tracks ``tracked`` of them.
+
+    Memory does not grow with the number of products. A count is off by at most
+    3.5 / ``tracked`` of all views, 0.035% at the default.
+    """
+    views = clean.where(_is("view") & F.col("product_id").isNotNull())
+    top = views.agg(F.expr(f"approx_top_k(product_id, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("product_id"), F.col("count").alias("views_est"))
+
+
 def shared_addresses(clean: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` addresses used by most distinct users."""
     per_ip = (clean.where(F.col("ip_address").isNotNull()).groupBy("ip_address")
@@ -188,23 +191,26 @@ def shared_addresses(clean: DataFrame, n: int = 20) -> DataFrame:
 def abandoned_carts(clean: DataFrame, within_s: int = 86400) -> DataFrame:
     """(user, product) pairs whose latest cart add saw no purchase within ``within_s``.
 
-    The latest cart time per pair is an aggregation. Purchases then meet it in
-    an inner join (the purchase side may be split by adaptive skew handling),
-    the pairs with a purchase in the window are reduced to distinct keys, and
-    only then removed from the carts, so both sides of the anti-join hold one
-    row per pair.
+    Events are reduced to one row per pair and period of ``within_s`` seconds.
+    A purchase in time lies in the period of the cart add, not before it, or is
+    among the next period's, where the earliest decides. No join is needed and
+    a pair with very many events is merged before any shuffle.
     """
-    keyed = clean.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    carts = (keyed.where(_is("add_to_cart")).groupBy("user_id", "product_id")
-             .agg(F.max("event_time").alias("cart_time")))
-    buys = keyed.where(_is("purchase")).select("user_id", "product_id",
-                                               F.col("event_time").alias("_bought"))
-    window = ((F.col("_bought") >= F.col("cart_time"))
-              & (F.col("_bought") <= F.col("cart_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
-    bought = (buys.join(carts, ["user_id", "product_id"]).where(window)
-              .select("user_id", "product_id").distinct())
-    return carts.join(bought, ["user_id", "product_id"], "left_anti").select(
-        "user_id", "product_id", "cart_time")
+    length = within_s * 1_000_000
+    micros = F.unix_micros("event_time")
+    bought = F.when(_is("purchase"), F.col("event_time"))
+    periods = (clean.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                           & (_is("add_to_cart") | _is("purchase")))
+               .groupBy("user_id", "product_id", (micros - F.pmod(micros, F.lit(length))).alias("period"))
+               .agg(F.max(F.when(_is("add_to_cart"), F.col("event_time"))).alias("cart_time"),
+                    F.min(bought).alias("first"), F.max(bought).alias("last")))
+    in_time = Window.partitionBy("user_id", "product_id").orderBy("period")
+    following = F.when(F.lead("period").over(in_time) == F.col("period") + length, F.lead("first").over(in_time))
+    deadline = F.col("cart_time") + F.expr(f"INTERVAL {within_s} SECONDS")
+    kept = F.coalesce(F.col("last") >= F.col("cart_time"), F.lit(False)) | F.coalesce(following <= deadline, F.lit(False))
+    latest = (periods.withColumn("kept", kept).where("cart_time is not null").groupBy("user_id", "product_id")
+              .agg(F.max(F.struct("cart_time", "kept")).alias("cart")))
+    return latest.where("not cart.kept").select("user_id", "product_id", "cart.cart_time")
 
 
 def category_funnel(clean: DataFrame, dimension: DataFrame) -> DataFrame:

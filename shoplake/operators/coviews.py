@@ -18,15 +18,25 @@ from pyspark.sql import functions as F
 from shoplake.operators.catalog import rank_within
 
 
-def also_viewed(clean: DataFrame, n: int = 10, max_products: int = 500,
+def viewed_pairs(clean: DataFrame) -> DataFrame:
+    """Every (user_id, product_id) with a view, once."""
+    return (clean.where((F.col("event_type") == "view") & F.col("user_id").isNotNull()
+                        & F.col("product_id").isNotNull())
+            .select("user_id", "product_id").distinct())
+
+
+def also_viewed(views: DataFrame, n: int = 10, max_products: int = 500,
                 min_co_viewers: int = 2) -> DataFrame:
-    """For each product, the ``n`` products most often viewed by the same users."""
-    views = (clean.where((F.col("event_type") == "view") & F.col("user_id").isNotNull()
-                         & F.col("product_id").isNotNull())
-             .select("user_id", "product_id").distinct())
+    """For each product, the ``n`` products most often viewed by the same users.
+
+    ``views`` holds distinct (user_id, product_id) pairs and is read several times.
+    """
     breadth = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
     kept = views.join(breadth.where(F.col("_k") <= max_products).select("user_id"), "user_id",
                       "left_semi")
+    # A product with fewer viewers than a pair needs cannot be in one.
+    shared = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("_v")).where(F.col("_v") >= min_co_viewers)
+    kept = kept.join(shared.select("product_id"), "product_id", "left_semi")
     lists = kept.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("_p"))
     pairs = lists.select(F.explode(F.flatten(F.transform(
         "_p", lambda x, i: F.transform(F.slice("_p", i + 2, F.size("_p") - i - 1),

@@ -111,6 +111,15 @@ def clean_events(messages: DataFrame, extra: list[str] | None = None,
     return clean.select(*keys, *wanted).distinct().select(*wanted)
 
 
+def valid_events(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the clean events with copies of a message kept.
+
+    For results that copies cannot change (distinct counts, extremes); it needs
+    no shuffle.
+    """
+    return to_clean(parsed_messages(messages)).select(*columns)
+
+
 def distinct_messages(labelled: DataFrame, columns: list[str]) -> DataFrame:
     """Labelled messages with repeated offsets dropped, limited to ``columns``."""
     keys = [c for c in MESSAGE_ID if c not in columns]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import analytics as an
+from shoplake.operators import coviews
 from shoplake.operators import events as ev
-from shoplake.operators.coviews import also_viewed as _also_viewed
 from shoplake.operators.sessions import user_sessions as _user_sessions
 from shoplake.plans.catalog import dimension
+from shoplake.session import fresh_dir
 from shoplake.sources.tables import read_table
 
 
@@ -26,6 +27,11 @@ def clean(spark: SparkSession, tables_dir: str, extra: list[str] | None = None,
     return ev.clean_events(messages(spark, tables_dir), extra, columns)
 
 
+def valid(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Clean events for jobs whose result repeated messages cannot change."""
+    return ev.valid_events(messages(spark, tables_dir), columns)
+
+
 _UTE = ["user_id", "event_type", "event_time"]
 _UPTE = ["user_id", "product_id", "event_type", "event_time"]
 
@@ -35,11 +41,11 @@ def daily_event_counts(spark, tables_dir):
 
 
 def daily_active_users(spark, tables_dir):
-    return an.daily_active_users(clean(spark, tables_dir, columns=["user_id", "event_time"]))
+    return an.daily_active_users(valid(spark, tables_dir, ["user_id", "event_time"]))
 
 
 def approx_daily_active_users(spark, tables_dir):
-    return an.approx_daily_active_users(clean(spark, tables_dir, columns=["user_id", "event_time"]))
+    return an.approx_daily_active_users(valid(spark, tables_dir, ["user_id", "event_time"]))
 
 
 def product_funnel(spark, tables_dir):
@@ -95,27 +101,21 @@ def shared_addresses(spark, tables_dir):
 
 
 def abandoned_carts(spark, tables_dir):
-    return an.abandoned_carts(clean(spark, tables_dir, columns=_UPTE))
+    return an.abandoned_carts(valid(spark, tables_dir, _UPTE))
 
 
 def also_viewed(spark, tables_dir):
-    return _also_viewed(clean(spark, tables_dir, columns=_UPTE))
+    path = fresh_dir(spark, "viewed_pairs")  # parses the log once for all that read the pairs
+    coviews.viewed_pairs(valid(spark, tables_dir, _UPTE)).write.parquet(path)
+    return coviews.also_viewed(spark.read.parquet(path))
 
 
 def user_sessions(spark, tables_dir):
     return _user_sessions(clean(spark, tables_dir, columns=_UPTE))
 
 
-def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """Most viewed products; counts are exact, so any error bound holds."""
-    from pyspark.sql import functions as F
-    from shoplake.operators.catalog import rank_within
-    views = (clean(spark, tables_dir, columns=["product_id", "event_type"]).where((F.col("event_type") == "view")
-                                            & F.col("product_id").isNotNull())
-             .groupBy("product_id").agg(F.count(F.lit(1)).alias("views_est")))
-    ranked = rank_within(views.withColumn("_g", F.lit(0)), ["_g"],
-                         [F.col("views_est").desc(), F.col("product_id")], n)
-    return ranked.select("product_id", "views_est")
+def approx_top_products(spark, tables_dir):
+    return an.approx_top_products(clean(spark, tables_dir, columns=["product_id", "event_type"]))
 
 
 # Result SQL (DuckDB dialect) over views named after the input tables.
@@ -348,13 +348,6 @@ SELECT user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end
 FROM s GROUP BY user_id, sid
 """
 
-APPROX_TOP_PRODUCTS_SQL = f"""
-WITH v AS (SELECT product_id, COUNT(*) AS views_est FROM ({CLEAN_EVENTS_SQL}) c
-           WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id)
-SELECT product_id, CAST(views_est AS BIGINT) AS views_est FROM v
-ORDER BY views_est DESC, product_id LIMIT 20
-"""
-
 
 def category_funnel(spark, tables_dir):
     return an.category_funnel(clean(spark, tables_dir, columns=["product_id", "event_type"]),
@@ -362,7 +355,7 @@ def category_funnel(spark, tables_dir):
 
 
 def weekly_retention(spark, tables_dir):
-    return an.weekly_retention(clean(spark, tables_dir, columns=["user_id", "event_time"]))
+    return an.weekly_retention(valid(spark, tables_dir, ["user_id", "event_time"]))
 
 
 CATEGORY_FUNNEL_SQL = f"""

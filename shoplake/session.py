@@ -32,14 +32,16 @@ def build_session(app_name: str = "shoplake", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, staging and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset (a
-    local session), the warehouse folder is used instead and registered as the
-    checkpoint folder so that ``DataFrame.checkpoint`` works too.
+    The cluster names it in ``spark.checkpoint.dir``; without it a job on a
+    cluster fails. A local session uses the warehouse folder instead and
+    registers it as the checkpoint folder so that ``DataFrame.checkpoint`` works too.
     """
     conf = spark.conf
     sc = spark.sparkContext
     base = conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         base = warehouse.rstrip("/") + "/_shoplake_work"
     if not sc.getCheckpointDir():

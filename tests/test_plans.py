@@ -41,13 +41,15 @@ def test_no_python_udfs(spark, job):
 
 
 def test_broadcast_only_below_the_size_limit(spark):
-    from shoplake.operators.joins import broadcast_if_small, estimated_bytes
-    small = spark.range(10)
-    assert estimated_bytes(small) is not None
-    big_plan = _plan(spark.range(1000).join(broadcast_if_small(small, limit=1), "id"))
-    small_plan = _plan(spark.range(1000).join(broadcast_if_small(small), "id"))
-    assert "BroadcastHashJoin" in small_plan
-    assert "SortMergeJoin" in big_plan or "ShuffledHashJoin" in big_plan or "BroadcastHashJoin" in big_plan
+    from shoplake.operators.joins import broadcast_if_small
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the planner adds none of its own
+    try:
+        small = spark.range(10)
+        assert "BroadcastHashJoin" not in _plan(spark.range(1000).join(broadcast_if_small(small, limit=1), "id"))
+        assert "BroadcastHashJoin" in _plan(spark.range(1000).join(broadcast_if_small(small), "id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_co_views_scan_the_log_at_most_twice(spark):
