@@ -245,12 +245,11 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None,
-                           rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column (relative standard deviation ``rsd``)."""
+def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """Distinct estimates per column from sketches of 2^``lg_k`` registers (0.8% standard error at 14)."""
     columns = columns or columns_of_kind(df, "string")
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("distinct_est"))
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(c) for c in columns])
+    entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("distinct_est"))
                for c in columns]
     return wide.select(F.explode(F.array(*entries)).alias("_d")).select("_d.*")
 

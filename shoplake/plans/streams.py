@@ -84,7 +84,7 @@ def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "event_counts")
     run_to_end(jobs.run_event_counts(spark, _event_source(tables_dir), f"{base}/table",
                                      f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    return jobs.latest_window_counts(spark, f"{base}/table")
 
 
 def events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,11 +225,26 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, VIEWS_TABLE).groupBy("product_id").agg(F.count("*").alias("views"))
 
 
+WINDOW_COUNTS_TABLE = ("window_start timestamp, window_end timestamp, event_type string, events bigint, "
+                       "batch_id int")
+
+
 def run_event_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
                      window: str = "1 hour", lateness: str = "3 days",
                      kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Log every change of a window's count; ``latest_window_counts`` reads the current ones.
+
+    So open windows are reported too, not only those that the watermark has passed.
+    """
     out = event_counts_stream(_source(spark, source, kafka_options), window, lateness)
-    return start(out, checkpoint=checkpoint, path=table, available_now=available_now)
+    return start(out, checkpoint=checkpoint, output_mode="update", available_now=available_now,
+                 foreach_batch=lambda batch, batch_id: write_batch_once(batch, table, batch_id))
+
+
+def latest_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current count of every window and event type; counts only grow."""
+    logged = read_batches(spark, table, WINDOW_COUNTS_TABLE)
+    return logged.groupBy("window_start", "window_end", "event_type").agg(F.max("events").alias("events"))
 
 
 def run_events_enriched(spark: SparkSession, source: str | None, dimension: DataFrame, table: str,

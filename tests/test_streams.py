@@ -165,3 +165,14 @@ def test_an_empty_topic_gives_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], schemas.MESSAGE).write.parquet(os.path.join(folder, "event_messages.parquet"))
     for job in (streams.bronze_raw, streams.silver_clean, streams.stream_dedup_events):
         assert job(spark, folder).count() == 0
+
+
+def test_window_counts_hold_every_clean_event(spark):
+    from shoplake.plans import events, streams
+    from tests.conftest import tables
+    folder = tables("sf0.01")
+    counts = streams.streaming_event_counts(spark, folder)
+    clean = events.clean(spark, folder, columns=["event_type", "event_time"])
+    want = clean.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "event_type").count()
+    assert sorted(map(tuple, counts.select("window_start", "event_type", "events").collect())) == sorted(
+        map(tuple, want.collect()))
