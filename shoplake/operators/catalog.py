@@ -163,20 +163,26 @@ def gold_category_stats(dimension: DataFrame) -> DataFrame:
         F.sum("boughtInLastMonth").alias("total_bought_last_month"))
 
 
-def price_outliers(dimension: DataFrame, k: float = 3.0) -> DataFrame:
+def _priced(dimension: DataFrame) -> DataFrame:
+    return dimension.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") != 0))
+
+
+def price_quartiles(dimension: DataFrame) -> DataFrame:
+    """Exact (interpolated) first and third price quartile per category."""
+    counted = _priced(dimension).groupBy("category", "price").agg(F.count(F.lit(1)).alias("_n"))
+    quart = counted.groupBy("category").agg(
+        F.percentile("price", F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q"))
+    return quart.select("category", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+
+
+def price_outliers(dimension: DataFrame, quartiles: DataFrame, k: float = 3.0) -> DataFrame:
     """Rows whose price lies more than ``k`` inter-quartile ranges outside q1..q3.
 
-    Quartiles are exact per category (interpolated); they are computed by one
-    aggregation and joined back to the rows, so no category is gathered whole
-    into one task as a window would do.
+    Pass ``quartiles`` as a stored table: its real size then decides whether it
+    is broadcast, and a category with very many products is not shuffled.
     """
-    priced = dimension.where(F.col("price").isNotNull() & ~F.isnan("price")
-                             & (F.col("price") != 0))
-    quart = priced.groupBy("category").agg(
-        F.percentile("price", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    quart = quart.select(F.col("category").alias("_cat"), F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("q3"))
-    joined = priced.join(broadcast_if_small(quart), F.col("category").eqNullSafe(F.col("_cat")))
+    quart = quartiles.withColumnRenamed("category", "_cat")
+    joined = _priced(dimension).join(broadcast_if_small(quart), F.col("category").eqNullSafe(F.col("_cat")))
     iqr = F.col("q3") - F.col("q1")
     return joined.where((F.col("price") > F.col("q3") + k * iqr)
                         | (F.col("price") < F.col("q1") - k * iqr)).select(

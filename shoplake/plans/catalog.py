@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalog as cat
-from shoplake.session import work_dir
+from shoplake.session import fresh_dir, work_dir
 from shoplake.sources.sinks import read_current, replace_table
 from shoplake.sources.tables import read_table
 
@@ -68,7 +68,9 @@ def discount_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.price_outliers(dimension(spark, tables_dir))
+    path = fresh_dir(spark, "price_quartiles")
+    cat.price_quartiles(dimension(spark, tables_dir)).write.parquet(path)
+    return cat.price_outliers(dimension(spark, tables_dir), spark.read.parquet(path))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,11 +184,6 @@ def assign_ids(spark, tables_dir):
     return us.assign_ids(us.unique_insert(valid, users), users).select("id", "seq", "name", "email")
 
 
-def classify_messages(spark, tables_dir):
-    """Parsed messages with their quarantine reason (null for clean events)."""
-    return ev.parsed_messages(read_table(spark, tables_dir, "event_messages"))
-
-
 # Result SQL (DuckDB dialect) over views named after the input tables.
 
 PROJECT_ALIAS_SQL = """

@@ -38,13 +38,3 @@ def read_message_stream(spark: SparkSession, path: str | None = None, *,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_glob(spark, path))
-
-
-def read_message_log(spark: SparkSession, path: str | None = None, *,
-                     kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """Batch DataFrame of all messages, from Kafka options or from Parquet files."""
-    if kafka_options:
-        return spark.read.format("kafka").options(**kafka_options).load()
-    if path is None:
-        raise ValueError("either a path or kafka_options is needed")
-    return spark.read.schema(schemas.MESSAGE).parquet(path)

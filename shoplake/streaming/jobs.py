@@ -115,8 +115,13 @@ def sessions_stream(messages: DataFrame, gap_s: int = 1800,
 
 # ---------------------------------------------------------------------- jobs
 
+# So that a first run over a long topic is not one batch. Kafka's own limit is
+# the option maxOffsetsPerTrigger.
+FILES_PER_BATCH = 1000
+
+
 def _source(spark: SparkSession, path: str | None, kafka_options: dict | None) -> DataFrame:
-    return read_message_stream(spark, path, kafka_options=kafka_options)
+    return read_message_stream(spark, path, kafka_options=kafka_options, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_event_ingest(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,

@@ -55,3 +55,13 @@ def test_broadcast_only_below_the_size_limit(spark):
 def test_co_views_scan_the_log_at_most_twice(spark):
     plan = _plan(events.also_viewed(spark, tables("sf0.01")))
     assert plan.count("event_messages.parquet") <= 2
+
+
+def test_price_quartiles_are_broadcast(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(catalog.price_outliers(spark, tables("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
