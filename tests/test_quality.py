@@ -86,14 +86,14 @@ def test_product_messages_parse_back_to_rows(spark):
 
 
 def test_bestseller_auc(spark):
-    d = tables(SF)
+    d = tables("sf0.1")  # holds enough best sellers for a stable figure
     from shoplake.operators import ml
     _, scored, auc = ml.train_bestseller(read_table(spark, d, "products"))
     test_rows = read_table(spark, d, "products").where(ml.is_test_row(F.col("asin")))
     assert scored.count() == test_rows.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    if test_rows.where(F.col("isBestSeller")).count() >= 30:
-        assert auc >= 0.75
+    assert test_rows.where(F.col("isBestSeller")).count() >= 30
+    assert auc >= 0.75
 
 
 @pytest.mark.slow
