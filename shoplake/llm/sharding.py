@@ -1,7 +1,7 @@
 """Assigning documents to shards of equal size by vector bin packing.
 
-Copies of a text form a group that stays in one shard, unless the group is so
-large that it must be spread. Each group is a vector of bytes, tokens and
+Copies of a text form a group that stays in one shard, unless the group would
+fill more than half a shard; only then is it spread. Each group is a vector of bytes, tokens and
 rows, and goes where its dot product with the shards' free capacity is
 highest, large groups first.
 """
@@ -17,8 +17,9 @@ from shoplake.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SIZES = ["bytes", "tokens", "rows"]
-PIECES = 256          # into how many pieces a very large group of copies is spread
-LARGE = 1000          # a group above this fraction of a shard is placed on its own
+WHOLE = 0.5           # copies that fill up to this part of a shard stay together
+PIECES = 256          # into how many pieces a larger group of copies is spread
+LARGE = 1000          # a group above one part in so many of a shard is placed on its own
 CHUNK_GROUPS = 20_000  # small groups that one task packs
 WEIGHTS = np.array([9.0, 1.0, 1.0])  # bytes, tokens and rows in the dot product; bytes must fit best
 
@@ -41,7 +42,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     Columns: doc_id, size (UTF-8 bytes of the text and one more for a line
     end), text_crc32 (unsigned), shard and slot, both counted from 0; slots of
     a shard have no gap. Bytes, tokens (words) and rows of all shards come out
-    nearly equal. A null text counts as empty. Reruns give the same shards.
+    nearly equal. Copies of a text share a shard if they fill at most ``WHOLE``
+    of one. A null text counts as empty. Reruns give the same shards.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = written(docs.select(
@@ -60,7 +62,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     # Shares add up to 1 in each of three sizes, so at most 3 * shards * LARGE
     # groups are large, whatever the number of documents.
     large = share > 1 / (shards * LARGE)
-    spread = rows.groupBy("group").agg(*sums).filter((F.col("rows") > 1) & large).select(
+    spread = rows.groupBy("group").agg(*sums).filter(
+        (F.col("rows") > 1) & (share > WHOLE / shards)).select(
         "group", F.lit(PIECES).alias("pieces"))
     rows = written(rows.join(F.broadcast(spread), "group", "left").withColumn(
         "piece", F.pmod("draw", F.coalesce("pieces", F.lit(1)))).drop("pieces"), "pieces")

@@ -85,6 +85,17 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert (by_shard.n == by_shard.slots).all() and (by_shard.n == by_shard["last"] + 1).all()
 
 
+def test_copies_share_a_shard_unless_they_fill_half_of_one(spark):
+    texts = [f"{i} {PROSE[:i % 400]}" for i in range(1500)]
+    texts += texts[:300] + ["copy"] * 300
+    rows = sharding.shard_documents(_docs(spark, texts), shards=8).toPandas()
+    shards = rows.groupby("text_crc32").shard.nunique()
+    assert shards.pop(zlib.crc32(b"copy")) == 8
+    assert len(shards) == 1500 and (shards == 1).all()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.01 * sizes.min()
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     theirs = Tokenizer.from_file(tokenizer_file())
