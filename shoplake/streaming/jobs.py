@@ -73,22 +73,6 @@ def enrich(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     return clean.join(dim, "product_id", "left")
 
 
-def event_counts_stream(messages: DataFrame, window: str = "1 hour",
-                        lateness: str = "3 days") -> DataFrame:
-    """Events per event-time window and type; a window is final once the watermark passes it.
-
-    One watermark, on event time, bounds both the window state and the state
-    that drops repeated offsets (copies of a message share its event time).
-    """
-    labelled = ev.parsed_messages(messages)
-    clean = (ev.to_clean(labelled, ["topic"]).withWatermark("event_time", lateness)
-             .dropDuplicatesWithinWatermark(ev.MESSAGE_ID))
-    return clean.groupBy(F.window("event_time", window), "event_type").agg(
-        F.count(F.lit(1)).alias("events")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "event_type", "events")
-
-
 def sessions_stream(messages: DataFrame, gap_s: int = 1800,
                     lateness: str = "3 days") -> DataFrame:
     """User sessions of the live stream: events less than ``gap_s`` seconds apart
@@ -230,26 +214,29 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, VIEWS_TABLE).groupBy("product_id").agg(F.count("*").alias("views"))
 
 
-WINDOW_COUNTS_TABLE = ("window_start timestamp, window_end timestamp, event_type string, events bigint, "
-                       "batch_id int")
+WINDOW_EVENTS_TABLE = ("window_start timestamp, window_end timestamp, event_type string, topic string, "
+                       "partition int, offset bigint, batch_id int, message_date date")
 
 
 def run_event_counts(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
-                     window: str = "1 hour", lateness: str = "3 days",
-                     kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
-    """Log every change of a window's count; ``latest_window_counts`` reads the current ones.
+                     window: str = "1 hour", kafka_options: dict | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append the event-time window and type of each event; ``latest_window_counts`` sums them up.
 
-    So open windows are reported too, not only those that the watermark has passed.
+    An event counts however late it comes, so a window is never final.
     """
-    out = event_counts_stream(_source(spark, source, kafka_options), window, lateness)
-    return start(out, checkpoint=checkpoint, output_mode="update", available_now=available_now,
-                 foreach_batch=lambda batch, batch_id: write_batch_once(batch, table, batch_id))
+    def change(clean: DataFrame) -> DataFrame:
+        return clean.withColumn("window", F.window("event_time", window)).select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "event_type", *ev.MESSAGE_ID, "message_date")
+
+    return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now)
 
 
 def latest_window_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current count of every window and event type; counts only grow."""
-    logged = read_batches(spark, table, WINDOW_COUNTS_TABLE)
-    return logged.groupBy("window_start", "window_end", "event_type").agg(F.max("events").alias("events"))
+    """Current event count per window and event type from the table of ``run_event_counts``."""
+    return read_batches(spark, table, WINDOW_EVENTS_TABLE).groupBy(
+        "window_start", "window_end", "event_type").agg(F.count("*").alias("events"))
 
 
 def run_events_enriched(spark: SparkSession, source: str | None, dimension: DataFrame, table: str,

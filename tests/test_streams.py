@@ -176,3 +176,15 @@ def test_window_counts_hold_every_clean_event(spark):
     want = clean.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "event_type").count()
     assert sorted(map(tuple, counts.select("window_start", "event_type", "events").collect())) == sorted(
         map(tuple, want.collect()))
+
+
+def test_window_counts_hold_events_of_old_files_read_in_later_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    source, table, ck = (os.path.join(scratch_dir, x) for x in ("topic", "table", "ck"))
+    # Made-up events for the test, the newest first.
+    for offset, month in enumerate(("03", "02", "01")):
+        value = f'{{"user_id":"1","event_type":"view","timestamp":"2026-{month}-01T00:00:00Z"}}'
+        _land(spark, source, [(offset, "2026-03-02 00:00:00", value)])
+    run_to_end(jobs.run_event_counts(spark, source, table, ck))
+    counts = jobs.latest_window_counts(spark, table).collect()
+    assert sorted((r.window_start.month, r.events) for r in counts) == [(1, 1), (2, 1), (3, 1)]
