@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.analytics import popular_products
-from shoplake.operators.ids import dense_index
+from shoplake.operators.ids import dense_index, dense_number
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +109,24 @@ def als_model(rank: int = 16, max_iter: int = 10, reg: float = 0.05, alpha: floa
                nonnegative=False, seed=seed)
 
 
+def _popular_unseen(pairs: DataFrame, n: int, seen: int) -> DataFrame:
+    """(u, i): the ``n`` most popular products that each user with over ``seen`` pairs has no pair with.
+
+    A user with k pairs finds them among the k + n most popular products, so
+    the rows looked up grow with the pairs, not with users times products.
+    """
+    sums = pairs.groupBy("i").agg(F.sum("strength").cast("bigint").alias("_sum"))
+    order = F.col("i") - F.col("_sum") * F.lit(sums.count())  # strongest first, then by id
+    places = dense_number(sums.select("i", order.alias("_order")), "_order", "place").select("i", "place")
+    users = pairs.groupBy("u").agg((F.count(F.lit(1)) + n).alias("_places")).where(F.col("_places") > seen + n)
+    run = 10_000  # places made from one row, so that no array grows with a user's pairs
+    runs = users.select("u", "_places", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_places"), F.lit(run).cast("bigint"))).alias("_from"))
+    tried = runs.select("u", F.explode(F.sequence("_from", F.least(F.col("_from") + run - 1, F.col("_places")))).alias("place"))
+    unseen = tried.join(places, "place").join(pairs.select("u", "i"), ["u", "i"], "left_anti")
+    return unseen.withColumn("_k", F.row_number().over(Window.partitionBy("u").orderBy("place"))).where(
+        F.col("_k") <= n).select("u", "i")
+
+
 def recommend(strengths: DataFrame, n: int = 10, pool: int = 200,
               popularity_weight: float = 3.0, exclude_seen: bool = True,
               als: ALS | None = None):
@@ -120,7 +138,8 @@ def recommend(strengths: DataFrame, n: int = 10, pool: int = 200,
     user; each candidate's score is its ALS score standardised within the
     user's pool plus ``popularity_weight`` times the log of its summed
     interaction strength, which keeps strong sellers in reach of users whose
-    factors are thin.
+    factors are thin. Users who may have seen nearly all of their pool get the
+    most popular products they have not seen as further candidates.
     """
     pairs, users, items = _indexed(strengths)
     model = (als or als_model()).fit(pairs.select("u", "i", "strength"))
@@ -128,7 +147,13 @@ def recommend(strengths: DataFrame, n: int = 10, pool: int = 200,
         "u", F.explode("recommendations").alias("_r")).select(
         "u", F.col("_r.i").alias("i"), F.col("_r.rating").cast("double").alias("_als"))
     if exclude_seen:
-        recs = recs.join(pairs.select("u", "i"), ["u", "i"], "left_anti")
+        more = _popular_unseen(pairs, n, pool - n)
+        dot = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+        more = (more.join(model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("_u")), "u")
+                .join(model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("_i")), "i")
+                .select("u", "i", dot.alias("_als")))
+        recs = recs.union(more).groupBy("u", "i").agg(F.max("_als").alias("_als")).join(
+            pairs.select("u", "i"), ["u", "i"], "left_anti")
     popularity = pairs.groupBy("i").agg(F.log1p(F.sum("strength")).alias("_pop"))
     per_user = Window.partitionBy("u")
     z = F.coalesce((F.col("_als") - F.avg("_als").over(per_user))

@@ -104,3 +104,16 @@ def test_recommendations_beat_popularity_on_holdout(spark):
     report = ml.holdout_hit_rates(strengths).first()
     assert report.users > 0
     assert report.model_hit_rate >= report.popular_hit_rate
+
+
+def test_users_who_have_seen_most_candidates_still_get_all_recommendations(spark):
+    from shoplake.operators import ml
+    # Made-up strengths: user "all" has seen 30 of 40 products, the others five each.
+    rows = [("all", f"p{i}", 5) for i in range(30)] + [(f"u{k}", f"p{(k * 3 + i) % 40}", 1 + i) for k in range(40) for i in range(5)]
+    strengths = spark.createDataFrame(rows, "user_id string, product_id string, strength int")
+    _, recs = ml.recommend(strengths, n=10, pool=12, als=ml.als_model(rank=2, max_iter=2))
+    got = recs.where("user_id = 'all'").orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    assert {r.product_id for r in got} == {f"p{i}" for i in range(30, 40)}
+    assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
+    assert recs.count() == 41 * 10
