@@ -154,17 +154,17 @@ def phrases(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
 def learn(labelled: DataFrame, letters: int = 20_000, rows: int = 400) -> LanguageModel:
     """Fit a model on a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    Every language gives about ``rows`` distinct texts (fewer if many are
-    copies), drawn by a hash of the text, and at most ``letters`` letters of
+    Every language gives about ``rows`` distinct texts, however often each is
+    repeated, drawn by a hash of the text, and at most ``letters`` letters of
     them. Both bound what reaches the process that builds the automata. Rows
     without a letter or a language are left out.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    draw = F.xxhash64("text")
+    sizes = {r.lang: r.texts for r in usable.groupBy("lang").agg(F.count_distinct(draw).alias("texts")).collect()}
     if not sizes:
         return fit({}, letters)
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows / n)])[F.col("lang")]
-    draw = F.xxhash64("text")
     drawn = (usable.select("lang", draw.alias("draw"), F.substring("text", 1, letters).alias("text"))
              .filter(F.pmod("draw", F.lit(1_000_003)) < rate * 1_000_003)
              .dropDuplicates(["lang", "draw"]).orderBy("lang", "draw"))

@@ -129,6 +129,12 @@ def test_phrases_by_brute_force():
         assert language.phrases(model, [language.to_codes(text, model.classes)])[0, 0] == count
 
 
+def test_a_language_is_learned_however_often_one_text_is_copied(spark):
+    texts = spark.range(20_000).select(F.when(F.col("id") < 100, F.concat(F.lit("text "), F.col("id"))).otherwise("copy").alias("text"))
+    model = language.learn(texts.select("text", F.lit("en").alias("lang")), rows=50)
+    assert model.languages == ["en"]
+
+
 def _held_out(spark, job, tables_dir):
     return job(spark, tables_dir).filter("held_out").toPandas()
 
