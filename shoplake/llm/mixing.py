@@ -1,14 +1,16 @@
 """Mixing sources to target weights on a low-discrepancy schedule.
 
-The mix is a row of slots, each one block of equally many words. The points of
-the golden-ratio sequence, laid over the sources' cumulative targets, choose
-the source of every slot, so each stretch of the mix holds the sources in
-nearly exact proportion. The n-th slot of a source takes the n-th block of its
-shuffled documents.
+The mix is a row of slots, each one block of equally many words; only the last
+block of a source is shorter, so that every source gives as many words as its
+target. The blocks of all sources, laid side by side, are visited in steps of
+about the golden ratio of their number, so each stretch of the mix holds the
+sources in nearly exact proportion. The n-th slot of a source takes the n-th
+block of its shuffled documents.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +19,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPAN = 1 << 31          # the golden-ratio points are whole numbers below this
-GOLDEN = 1327217885     # SPAN over the golden ratio, made odd so that no point repeats
-CELLS = 1 << 12         # into which the points fall evenly
+GOLDEN = (1 + math.sqrt(5)) / 2
+MOST_SLOTS = 1 << 31    # about; so that a slot times a step fits 64 bits
 SLOT_RUN = 1 << 16      # slots that are numbered together
 BUCKET_ROWS = 1000      # documents of a source that are laid out together
 
@@ -67,22 +68,35 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, rep
         F.least(F.col("most"), F.coalesce(F.col("level") * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """(slot, source_no, block): the source of every slot and how many it had before."""
-    spark = targets.sparkSession
+def even_step(slots: int) -> int:
+    """A step, about ``slots`` over the golden ratio, that visits all places once and evenly.
+
+    The visits are even if the continued fraction of step / slots has only small terms.
+    """
+    def largest_term(step: int) -> int:
+        a, b, largest = step, slots, 0
+        while b:
+            largest = max(largest, a // b)
+            a, b = b, a % b
+        return largest
+
+    near = round(slots / GOLDEN)
+    return min((s for s in range(max(1, near - 32), near + 33) if math.gcd(s, slots) == 1), key=largest_term)
+
+
+def slot_schedule(targets: DataFrame) -> DataFrame:
+    """(slot, source_no, block): a slot for each of the ``blocks`` of every source."""
+    slots = targets.agg(F.sum("blocks")).first()[0] or 1
     so_far = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy()
-    ends = targets.withColumn("high", F.sum("target").over(so_far) / F.sum("target").over(everything)).select(
-        "source_no", F.round(F.col("high") * SPAN).cast("bigint").alias("high"))
-    spans = ends.withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("source_no"))).filter("low < high")
-    width = SPAN // CELLS
-    spans = spans.withColumn("cell", F.explode(F.sequence(
-        F.call_function("div", F.col("low"), F.lit(width)), F.call_function("div", F.col("high") - 1, F.lit(width)))))
-    points = spark.range(slots).select(
-        F.col("id").alias("slot"), F.pmod(F.pmod("id", F.lit(SPAN)) * GOLDEN, F.lit(SPAN)).alias("point"))
-    chosen = points.withColumn("cell", F.call_function("div", F.col("point"), F.lit(width))).join(
-        spans, "cell").filter("low <= point and point < high").select(
-        "slot", "source_no", F.call_function("div", F.col("slot"), F.lit(SLOT_RUN)).alias("run"))
+    ends = targets.select("source_no", "blocks", F.sum("blocks").over(so_far).alias("end")).filter("blocks > 0")
+    run = F.lit(SLOT_RUN).cast("bigint")
+    # In two steps, so that no array grows with a source.
+    parts = ends.select("source_no", "end", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1, run)).alias("from"))
+    parts = parts.repartition(-(-slots // SLOT_RUN))
+    places = parts.select("source_no", F.explode(F.sequence(
+        "from", F.least(F.col("from") + run, F.col("end")) - 1)).alias("place"))
+    chosen = places.select("source_no", F.pmod(F.col("place") * even_step(slots), F.lit(slots)).alias("slot")).withColumn(
+        "run", F.call_function("div", F.col("slot"), run))
     chosen = written(chosen, "slots")
     earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     runs = chosen.groupBy("source_no", "run").agg(F.count("*").alias("n")).select(
@@ -97,6 +111,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
     """Lay out the sources of ``docs`` (doc_id, text, source) and schedule their blocks.
 
     Small inputs get smaller blocks, so that there are ``least_slots`` slots.
+    Each source with words gives its target, rounded, and at least one word.
     A null text has no words; a null source is a source of its own.
     """
     rows = written(docs.select(
@@ -105,14 +120,13 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
         F.xxhash64("doc_id", "text").alias("draw")), "sizes")
     total = rows.agg(F.sum("size").alias("words"), F.count("*").alias("n")).first()
     wanted = int((total.words or 0) * share)
-    block_words = max(1, min(block_words, wanted // least_slots))
-    targets = written(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                     weights, share, repeats), "targets")
-    schedule = written(slot_schedule(targets, -(-wanted // block_words)), "schedule")
-    drawn = schedule.groupBy("source_no").agg((F.count("*") * block_words).alias("drawn"))
-    targets = written(targets.join(drawn, "source_no", "left").withColumn(
-        "drawn", F.least(F.coalesce("drawn", F.lit(0)), F.col("source_size") * repeats)), "drawn")
-    rows = _laid_out(rows, targets, -(-total.n // BUCKET_ROWS) or 1)
+    block_words = max(1, min(block_words, wanted // least_slots), wanted // MOST_SLOTS)
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats)
+    drawn = F.greatest(F.round("target").cast("bigint"), F.least("source_size", F.lit(1)))
+    targets = written(targets.withColumn("drawn", drawn).withColumn(
+        "blocks", F.call_function("div", F.col("drawn") + (block_words - 1), F.lit(block_words))), "targets")
+    schedule = written(slot_schedule(targets), "schedule")
+    rows = _laid_out(rows, targets.drop("blocks"), -(-total.n // BUCKET_ROWS) or 1)
     return Mix(rows, schedule, block_words)
 
 

@@ -168,6 +168,15 @@ def test_mix_reaches_its_targets(spark):
     assert (rows.taken <= 2 * rows["size"]).all()
 
 
+def test_small_sources_reach_their_targets_too(spark):
+    docs = spark.createDataFrame([(i, PROSE, f"s{i % 300}") for i in range(1200)], "doc_id bigint, text string, source string")
+    options = {"block_words": 4096, "least_slots": 1}
+    rows = mixing.mix_report(docs, **options).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    by_source = rows.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert len(by_source) == 300 and ((by_source.taken - by_source.target).abs() <= 0.5).all()
+    assert mixing.mix_documents(docs, **options).select("source").distinct().count() == 300
+
+
 def _classes(nodes, linked):
     root = {n: n for n in nodes}
 
