@@ -38,3 +38,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
