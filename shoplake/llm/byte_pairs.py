@@ -16,10 +16,12 @@ import codecs
 import hashlib
 import json
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -159,13 +161,22 @@ class MergeTable:
         return out[::-1]
 
 
+def packed_ids(ids: Iterable[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class Encoder:
     """Text to token ids, in chunks of about ``chunk`` characters.
 
-    The ids of frequent words are remembered, about twice ``remembered`` at most.
+    Ids are kept as packed 32-bit numbers. Those of frequent words are
+    remembered, about twice ``remembered`` at most.
     """
 
-    def __init__(self, merges: MergeTable, chunk: int = 1 << 16, remembered: int = 250_000):
+    def __init__(self, merges: MergeTable, chunk: int = 1 << 16, remembered: int = 60_000):
         self.merges, self.chunk = merges, chunk
         self.pieces = regex.compile(PIECES)
         # A blank between two signs always starts a new piece.
@@ -173,14 +184,19 @@ class Encoder:
         marks = "|".join(map(re.escape, sorted(merges.special, key=len, reverse=True)))
         self.marks = re.compile(f"({marks})") if marks else None
         self.ids_of_piece = Remembered(
-            lambda piece: merges.tokens(piece.encode("utf-8", "replace")), remembered // 4)
+            lambda piece: packed_ids(merges.tokens(piece.encode("utf-8", "replace"))), remembered // 4)
         self.ids_after_blank = Remembered(self._after_blank, remembered)
 
-    def encode(self, text: str) -> Iterator[list[int]]:
-        """Lists of ids that together encode the text, special tokens included."""
+    def encode(self, text: str) -> Iterator[np.ndarray]:
+        """Arrays of ids that together encode the text, special tokens included."""
+        for ids in self.packed(text):
+            yield np.frombuffer(ids, "<u4")
+
+    def packed(self, text: str) -> Iterator[bytes]:
+        """As ``encode``, each array as packed 32-bit numbers."""
         for part in self.marks.split(text) if self.marks else [text]:
             if part in self.merges.special:
-                yield [self.merges.special[part]]
+                yield packed_ids([self.merges.special[part]])
                 continue
             start = 0
             while start < len(part):
@@ -189,23 +205,23 @@ class Encoder:
                 yield from self._chunk(part[start:end])
                 start = end
 
-    def _chunk(self, text: str) -> Iterator[list[int]]:
+    def _chunk(self, text: str) -> Iterator[bytes]:
         first, *words = text.split(" ")
         try:
-            ids = list(chain.from_iterable(map(self.ids_after_blank.__getitem__, words)))
+            ids = b"".join(map(self.ids_after_blank.__getitem__, words))
             yield self._pieces(first)
             yield ids
         except OtherGap:
             for piece in self.pieces.findall(text):
                 if len(piece) > WORD_CHARS:
-                    yield from self.merges.stream(piece.encode("utf-8", "replace"))
+                    yield from map(packed_ids, self.merges.stream(piece.encode("utf-8", "replace")))
                 else:
                     yield self.ids_of_piece[piece]
 
-    def _pieces(self, text: str) -> list[int]:
-        return [i for piece in self.pieces.findall(text) for i in self.ids_of_piece[piece]]
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.ids_of_piece.__getitem__, self.pieces.findall(text)))
 
-    def _after_blank(self, word: str) -> list[int]:
+    def _after_blank(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace() or len(word) > WORD_CHARS:
             raise OtherGap
         return self._pieces(" " + word)
@@ -260,8 +276,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str,
         encoder = encoder_of(shared.value)
 
         def encode(text):
-            ids = [i for some in encoder.encode((text or b"").decode("utf-8", "replace")) for i in some]
-            return len(ids), ids
+            ids = np.frombuffer(b"".join(encoder.packed((text or b"").decode("utf-8", "replace"))), "<u4")
+            return len(ids), ids.astype(np.int32)
         return encode
 
     return per_text(docs, "n_tokens bigint, token_ids array<int>", start, keep=keep)
@@ -299,8 +315,9 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str,
 
         def digest(text):
             ids_sha, text_sha, n = hashlib.sha256(), hashlib.sha256(), 0
-            for ids in encoder.encode((text or b"").decode("utf-8", "replace")):
-                if ids:
+            for some in encoder.encode((text or b"").decode("utf-8", "replace")):
+                if len(some):
+                    ids = some.tolist()
                     joined = b"".join(map(decimal, ids))
                     ids_sha.update(joined if n else joined[1:])
                     text_sha.update(decoder.feed(ids).encode())

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (byte_pairs, chats, language, line_dedup, mixing, quality, sharding, simhash,
-                          toxicity, vectors)
+from shoplake.llm import (byte_pairs, chats, clustering, codebooks, language, line_dedup, mixing, packing, quality,
+                          sharding, simhash, toxicity, vectors)
 from shoplake.llm.sampling import held_out
 from shoplake.sources.tables import read_table
 
@@ -82,3 +82,20 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file(), capacity=2048)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every embedding: one codebook entry for each eighth of it."""
+    return codebooks.encode_vectors(read_table(spark, tables_dir, "embeddings"))

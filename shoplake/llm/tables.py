@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from shoplake.session import fresh_dir
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return it as read from there.
 
     This computes an expensive step once, cuts its lineage, and survives lost
-    executors, since all of them share the folder.
+    executors, since all of them share the folder. Without a ``path`` the
+    table gets a new folder.
     """
-    path = fresh_dir(df.sparkSession, label)
+    path = path or fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
