@@ -9,21 +9,51 @@ squared fills, until bins are empty or the fewest possible are left.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.byte_pairs import encoder_of, read_description
+from shoplake.llm.byte_pairs import PIECES, byte_letters, read_description
 from shoplake.llm.per_text import per_text
 from shoplake.llm.tables import written
 
 GROUP_PIECES = 20_000   # pieces that are packed together
 
 
+class FastEncoder:
+    """A compiled encoder for a byte-level tokenizer file whose tokens are in the order of its merges."""
+
+    def __init__(self, description: str):
+        facts = json.loads(description)
+        self.special = {t["content"]: t["id"] for t in facts["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in facts["model"]["vocab"].items() if token not in self.special}
+        self.texts, self.pieces = (tiktoken.Encoding(
+            "tokenizer", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.special) for pattern in (PIECES, r"[\s\S]+"))
+        self.marks = "(" + "|".join(map(regex.escape, self.special)) + ")"
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids, special tokens included."""
+        try:
+            return self.texts.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of blanks too long for the library's own splitting
+            parts = regex.split(self.marks, text) if self.special else [text]
+            ids = [[self.special[part]] if part in self.special else self.pieces.encode_ordinary(piece)
+                   for part in parts for piece in ([part] if part in self.special else regex.findall(PIECES, part))]
+            return np.concatenate([np.array(some, np.uint32) for some in ids])
+
+
+fast_encoder = lru_cache(maxsize=1)(FastEncoder)  # a Python worker keeps it between tasks
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0,
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns, piece, start, length and ids of the pieces of every whole text.
@@ -34,14 +64,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     counts as empty and has ``end_id`` alone; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_description(tokenizer_file))
-    end = end_id.to_bytes(4, "little")
 
     def start() -> Callable[[bytes | None], tuple]:
-        encoder = encoder_of(shared.value)
+        encoder = fast_encoder(shared.value)
 
         def cut(text: bytes | None) -> tuple:
-            ids = b"".join(encoder.packed((text or b"").decode("utf-8", "replace"))) + end
-            n = len(ids) // 4
+            ids = encoder.encode((text or b"").decode("utf-8", "replace"))
+            n = len(ids) + 1
+            ids = np.append(ids, end_id).astype("<u4").tobytes()
             starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
             ends = [*starts[1:], n]
             return ([(i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(starts, ends))],)
