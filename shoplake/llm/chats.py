@@ -55,11 +55,12 @@ def render_chats(turns: DataFrame) -> DataFrame:
     """One row per longest conversation: conv_id, n_turns, n_copies and the rendered chat.
 
     Every turn becomes ``<|im_start|>role``, a line feed, the text and
-    ``<|im_end|>``; these marks are taken out of roles and texts. A chat is
+    ``<|im_end|>``. In roles and texts every ``<|`` becomes ``< |``, so that
+    none of them can hold or form a mark. A chat is
     one value, so a conversation must fit in a task's memory.
     """
     kept = written(longest_conversations(turns), "longest")
-    plain = lambda c: F.replace(F.replace(F.col(c), F.lit(START), F.lit("")), F.lit(END), F.lit(""))
+    plain = lambda c: F.replace(F.col(c), F.lit("<|"), F.lit("< |"))
     said = F.concat(F.lit(START), plain("role"), F.lit("\n"), plain("text"), F.lit(END + "\n"))
     own = turns.join(kept.select("conv_id"), "conv_id", "left_semi")
     chats = numbered_turns(own).groupBy("conv_id").agg(

@@ -5,10 +5,13 @@ segments, at least one segment occurs unchanged in the other, near the same
 place. Segments of every line form an index; substrings of the same and
 slightly longer lines probe it at the few positions where a segment can have
 moved to. A bit-parallel edit distance over a narrow band verifies the hits.
+Lines that share a very common segment must share further ones as well.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +77,16 @@ def occurrences(docs: DataFrame) -> DataFrame:
                        F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Arrays of hashed keys: the segments of a line, and the substrings that probe for segments.
+@dataclass(frozen=True)
+class Segment:
+    """A segment of a text: its hashed key, and the text without it."""
+
+    key: Column
+    rest: Column
+
+
+def segments(line: Column, edits: int) -> tuple[list[Segment], list[Segment]]:
+    """The segments of a line, and the substrings that probe for segments of others.
 
     A key holds the length of the indexed line, the segment's number and its
     text. A segment that is number i of k + 1 has moved by at most i - 1 places
@@ -94,30 +105,48 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
         length = n - shorter
         for i in range(1, parts + 1):
             start, size = segment(length, i)
-            key = lambda moved: F.xxhash64(length, F.lit(i), F.substring(line, start + (moved + 1), size))
+
+            def at(moved: int) -> Segment:
+                return Segment(F.xxhash64(length, F.lit(i), F.substring(line, start + (moved + 1), size)),
+                               F.concat(F.substring(line, F.lit(1), start + moved),
+                                        F.substring(line, start + size + (moved + 1), n)))
             if not shorter:
-                index.append(key(0))
+                index.append(at(0))
             for moved in range(max(1 - i, shorter - (parts - i)), min(i - 1, shorter + parts - i) + 1):
-                probes.append(key(moved))
-    return F.array(*index), F.array(*probes)
+                probes.append(at(moved))
+    return index, probes
 
 
-def close_lines(lines: DataFrame, edits: int) -> DataFrame:
+def close_lines(lines: DataFrame, edits: int, crowded: int = 8, share: int = 16) -> DataFrame:
     """Pairs (a, b) of hashes of different lines at most ``edits`` edits apart.
 
-    ``lines`` has columns hash and line; repeats are allowed.
+    ``lines`` has columns hash and line; repeats are allowed. Lines that share
+    a segment are compared, but for segments that very many lines have; for
+    those see ``close_in_crowds``. A segment is crowded if ``crowded`` different lines of one in
+    ``share`` have it. That choice changes the work, never the pairs.
     """
-    index, probes = segment_keys(F.col("line"), edits)
+    index, probes = segments(F.col("line"), edits)
+    keys = lambda found: F.explode(F.array(*[s.key for s in found])).alias("key")
+    some = lines.sample(1 / share, seed=1) if share > 1 else lines
+    busy = written(some.dropDuplicates(["hash"]).select(keys(index)).groupBy("key").agg(
+        F.count("*").alias("n")).filter(F.col("n") >= crowded).select("key"), "crowded_segments")
     once = lines.dropDuplicates(["hash"])  # sends each text once, not its many keys
-    indexed = once.select("hash", F.explode(index).alias("key"))
-    probing = once.select(F.col("hash").alias("other"), F.explode(probes).alias("key"))
-    hits = written(indexed.join(probing, "key").filter("hash != other").select(
-        F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(), "hits")
-    wanted = hits.select(F.col("a").alias("hash")).union(hits.select("b")).distinct()
+    # One row without a hash stands for all lines that have a crowded segment.
+    indexed = once.select("hash", keys(index)).join(broadcast_if_small(busy), "key", "left_anti").select("hash", "key")
+    indexed = indexed.union(busy.select(F.lit(None).cast("bigint"), "key"))
+    probing = once.select(F.col("hash").alias("other"), keys(probes))
+    met = written(indexed.join(probing, "key").filter("hash is null or hash != other").select(
+        F.least("hash", "other").alias("a"), F.when(F.col("hash").isNotNull(), F.greatest("hash", "other")).alias("b"))
+        .distinct(), "hits")
+    wanted = met.select(F.col("a").alias("hash")).union(met.filter("b is not null").select("b")).distinct()
     # Sent to all tasks only while small; otherwise the texts are shuffled.
     wanted = broadcast_if_small(written(wanted, "hit_lines"))
     texts = written(lines.join(wanted, "hash", "left_semi")
-                    .dropDuplicates(["hash"]), "hit_texts")
+                    .dropDuplicates(["hash"]).select("hash", "line"), "hit_texts")
+    hits = met.filter("b is not null")
+    if not busy.isEmpty():
+        members = texts.join(met.filter("b is null").select(F.col("a").alias("hash")), "hash", "left_semi")
+        hits = hits.union(close_in_crowds(members, busy, edits)).distinct()
 
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -127,25 +156,59 @@ def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     return (hits.join(left, "a").join(right, "b").filter(close("left", "right")).select("a", "b"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
+def close_in_crowds(lines: DataFrame, busy: DataFrame, edits: int, most: int = 16, cuts: int = 4) -> DataFrame:
+    """Pairs (a, b) of hashes that may be close, among ``lines`` that share the segments ``busy``.
+
+    Without a segment that two close lines share, what is left of them is as close.
+    So it is cut into segments again, one of which both must have too, and so on
+    until at most ``most`` lines have the same segments, or after ``cuts`` cuts.
+    """
+    def cut(rows: DataFrame, which: int) -> DataFrame:
+        found = segments(F.col("rest"), edits)[which]
+        each = F.array(*[F.struct(F.xxhash64("key", s.key).alias("key"), s.rest.alias("rest")) for s in found])
+        return rows.select("hash", F.inline(each))
+
+    start = lines.select("hash", F.lit(0).cast("bigint").alias("key"), F.col("line").alias("rest"))
+    groups = busy.select(F.xxhash64(F.lit(0).cast("bigint"), "key").alias("key"))
+    sides, pairs = [start, start], None
+    for number in range(1, cuts + 1):
+        sides = [written(cut(side, which).join(broadcast_if_small(groups), "key", "left_semi").distinct() if number == 1
+                         else cut(side, which).distinct(), "crowds") for which, side in enumerate(sides)]
+        sizes = written(sides[0].groupBy("key").agg(F.count("*").alias("n")), "crowd_sizes")
+        small = sizes if number == cuts else sizes.filter(F.col("n") <= most)
+        if number > 1:
+            met = (sides[0].join(small, "key", "left_semi").select("key", "hash")
+                   .join(sides[1].select("key", F.col("hash").alias("other")), "key").filter("hash != other")
+                   .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct())
+            pairs = met if pairs is None else pairs.union(met)
+            sides = [side.join(sizes.filter(F.col("n") > most), "key", "left_semi") for side in sides]
+    return written(pairs.distinct(), "crowd_hits")
+
+
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, short_repeats: int = 5) -> DataFrame:
     """(doc_id, text_hash, removed): per document, the positions of lines that occur earlier.
 
     Lines of ``min_chars`` characters or more are classed together when they
     are equal or linked by pairs at most ``edits`` edits apart. Of each class
-    the occurrence with the smallest id (then position) stays. Shorter lines
-    always stay. Documents without such a line, null texts among them, are
+    the occurrence with the smallest id (then position) stays. Of shorter lines
+    with a letter, only exact repeats go, and only if the line occurs more than
+    ``short_repeats`` times; other short lines always stay. Documents without such a line, null texts among them, are
     absent. Rows equal in id and text are treated alike.
     """
-    lines = occurrences(docs).filter(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
-    places = written(lines.select("doc_id", "text_hash", "at", "hash"), "lines")
+    every = occurrences(docs).withColumn("hash", F.xxhash64("line"))
+    long = F.length("line") >= min_chars
+    lines = every.filter(long)
+    places = written(every.filter(long | F.col("line").rlike(r"\p{L}")).select(
+        "doc_id", "text_hash", "at", "hash", long.alias("long")), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    distinct = written(places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")),
-                       "distinct_lines")
+    distinct = written(places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"),
+                                                  F.first("long").alias("long")), "distinct_lines")
     classes = components(close_lines(lines.select("hash", "line"), edits)).withColumnRenamed("node", "hash")
     firsts = (classes.join(distinct, "hash").groupBy("component").agg(F.min("first").alias("class_first")))
     near = classes.join(firsts, "component").select("hash", "class_first")
     # Every hash that occurs twice or is close to another one.
-    kept = written(distinct.join(near, "hash", "left").filter("n > 1 or class_first is not null")
+    kept = written(distinct.join(near, "hash", "left").filter(
+        F.when(F.col("long"), (F.col("n") > 1) | F.col("class_first").isNotNull()).otherwise(F.col("n") > short_repeats))
                    .select("hash", F.coalesce("class_first", "first").alias("first")), "kept_lines")
     return (places.join(kept, "hash").filter(place != F.col("first"))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("at")).alias("removed")))

@@ -152,27 +152,42 @@ def words_taken(turn: Column | int) -> Column:
 
 
 def mix_report(docs: DataFrame, repeats: int = 2, **options) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target and taken (all in words)."""
-    taken = sum((words_taken(turn) for turn in range(1, repeats)), words_taken(0))
-    return plan_mix(docs, repeats=repeats, **options).layout.select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"))
+    """One row per document: doc_id, size, source_size, target and taken (all in words).
+
+    ``taken`` is summed over the blocks of the schedule that hold a part of the document.
+    """
+    mix = plan_mix(docs, repeats=repeats, **options)
+    rows = written(mix.layout.withColumn("row", F.monotonically_increasing_id()), "layout")
+    div = lambda a: F.call_function("div", a, F.lit(mix.block_words))
+    turns = rows.filter("size > 0").select(
+        "row", "source_no", "drawn", "size", F.explode(F.array(*[F.col("start") + F.lit(t) * F.col("source_size")
+                                                                 for t in range(repeats)])).alias("from"))
+    until = F.least(F.col("from") + F.col("size"), F.col("drawn"))
+    blocks = turns.withColumn("until", until).filter("until > from").select(
+        "row", "source_no", "from", "until", F.explode(F.sequence(div(F.col("from")), div(F.col("until") - 1))).alias("block"))
+    words = F.least("until", (F.col("block") + 1) * mix.block_words) - F.greatest("from", F.col("block") * mix.block_words)
+    taken = blocks.join(mix.schedule, ["source_no", "block"]).groupBy("row").agg(F.sum(words).alias("taken"))
+    return rows.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def mix_documents(docs: DataFrame, repeats: int = 2, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``, in the order of the schedule.
 
-    A document comes once for each pass that takes it. The last document of
-    a source's share is cut after the words that are taken; all others are
-    whole. Documents without words belong to no block and are left out.
+    A document comes once for each pass that takes it, always whole. The last
+    one of a source's share is taken if at least half of it belongs to the share,
+    or if the source would be missing without it. Documents without words belong
+    to no block and are left out.
     """
     mix = plan_mix(docs, repeats=repeats, **options)
     pieces = mix.layout.filter("size > 0").withColumn("turn", F.explode(F.array(*[F.lit(t) for t in range(repeats)])))
-    pieces = pieces.withColumn("taken", words_taken(F.col("turn"))).filter("taken > 0").withColumn(
+    taken = words_taken(F.col("turn"))
+    pieces = pieces.filter((taken > 0) & ((2 * taken >= F.col("size")) | (F.col("start") + F.col("turn") == 0))).withColumn(
         "from", F.col("start") + F.col("turn") * F.col("source_size"))
     pieces = pieces.withColumn("block", F.call_function("div", F.col("from"), F.lit(mix.block_words)))
     places = written(pieces.join(mix.schedule, ["source_no", "block"]).groupBy(
         F.struct("doc_id", "source", "text_hash").alias("same")).agg(
-        F.sort_array(F.collect_list(F.struct("slot", "from", "taken", "size"))).alias("places")), "places")
+        F.sort_array(F.collect_list(F.struct("slot", "from"))).alias("places")), "places")
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("same"))
@@ -182,13 +197,4 @@ def mix_documents(docs: DataFrame, repeats: int = 2, **options) -> DataFrame:
         "rows", F.count("*").over(alike))
     mixed = rows.join(places, "same").select("row", "number", "rows", F.posexplode("places").alias("at", "place"))
     mixed = mixed.filter(F.col("at") % F.col("rows") == F.col("number")).orderBy("place.slot", "place.from")
-    text = F.when(F.col("place.taken") < F.col("place.size"), first_words(F.col("row.text"), F.col("place.taken")))
-    text = text.otherwise(F.col("row.text"))
-    return mixed.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The start of a text, up to and with its ``n``-th word and the white space after it."""
-    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    indented = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
-    return F.array_join(F.slice(parts, F.lit(1), (n + indented).cast("int")), "")
+    return mixed.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

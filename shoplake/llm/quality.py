@@ -8,6 +8,7 @@ order changes only the time taken, never which documents are kept.
 
 from __future__ import annotations
 
+import copy
 import time
 import zlib
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,18 +129,23 @@ PROSE_RULES = (
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def rule_costs(docs: DataFrame, rules: tuple[Rule, ...], fraction: float) -> list[dict]:
-    """Per rule, on a sample of the documents: seconds taken and texts rejected.
+def rule_costs(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int,
+               given: tuple[str, ...] = ()) -> list[dict]:
+    """Per rule, on about ``sample_rows`` documents: seconds taken and texts rejected.
 
-    The reported figures count as given, since they are computed for every text.
+    The figures ``given`` are computed for every text anyway, so they cost a rule nothing.
     """
+    total = docs.count()
+    fraction = min(1.0, sample_rows / total) if total else 1.0
+
     def start():
         def measure(text):
-            figures = TextFigures(text)
-            for name in REPORTED:
-                getattr(figures, name)
+            known = TextFigures(text)
+            for name in given:
+                getattr(known, name)
             out = []
             for rule in rules:
+                figures = copy.copy(known)
                 began = time.perf_counter()
                 rejected = rule.rejects(figures)
                 out.append((rule.name, time.perf_counter() - began, int(rejected)))
@@ -170,9 +177,7 @@ def quality_cascade(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES,
     to order the rules. A null text counts as empty, so it fails as too short;
     repeated rows are judged alike; an empty table gives no rows.
     """
-    total = docs.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    ordered = cascade_order(rules, rule_costs(docs, rules, fraction))
+    ordered = cascade_order(rules, rule_costs(docs, rules, sample_rows, given=REPORTED))
 
     def start():
         def judge(text):
@@ -188,8 +193,21 @@ def quality_cascade(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES,
                     start, keep=keep)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with all their columns."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    kept = quality_cascade(rows, keep=("row",)).filter("kept")
-    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PROSE_RULES,
+              sample_rows: int = 2000) -> DataFrame:
+    """The documents that no rule rejects, with all their columns.
+
+    Each rule computes the figures it needs, so costly ones are only found for
+    texts that get that far. Only texts go to Python, and one verdict for each
+    comes back. A null text counts as empty, so it is rejected; an empty table gives no rows.
+    """
+    ordered = cascade_order(rules, rule_costs(docs, rules, sample_rows))
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        def passes(text: pa.Scalar) -> bool:
+            figures = TextFigures(text.as_py())
+            return not any(rule.rejects(figures) for rule in ordered)
+        return pa.array([passes(text) for text in texts], pa.bool_())
+
+    return docs.filter(good(F.col("text").cast("binary")))
