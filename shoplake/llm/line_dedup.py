@@ -117,7 +117,7 @@ def segments(line: Column, edits: int) -> tuple[list[Segment], list[Segment]]:
     return index, probes
 
 
-def close_lines(lines: DataFrame, edits: int, crowded: int = 8, share: int = 16) -> DataFrame:
+def close_lines(lines: DataFrame, edits: int, crowded: int = 3, share: int = 8) -> DataFrame:
     """Pairs (a, b) of hashes of different lines at most ``edits`` edits apart.
 
     ``lines`` has columns hash and line; repeats are allowed. Lines that share
@@ -156,7 +156,7 @@ def close_lines(lines: DataFrame, edits: int, crowded: int = 8, share: int = 16)
     return (hits.join(left, "a").join(right, "b").filter(close("left", "right")).select("a", "b"))
 
 
-def close_in_crowds(lines: DataFrame, busy: DataFrame, edits: int, most: int = 16, cuts: int = 4) -> DataFrame:
+def close_in_crowds(lines: DataFrame, busy: DataFrame, edits: int, most: int = 4, cuts: int = 5) -> DataFrame:
     """Pairs (a, b) of hashes that may be close, among ``lines`` that share the segments ``busy``.
 
     Without a segment that two close lines share, what is left of them is as close.
