@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,24 @@ def _event_timestamp(value: Column) -> Column:
             .when((kind == "BIGINT") & (F.abs(seconds) < _LAST_SECOND), F.timestamp_seconds(seconds)))
 
 
+def _whole_object(text: Column, kind: str) -> Column:
+    """The text as ``kind`` (a struct or map) if it is exactly one JSON object, else null."""
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As elements of an array, text after the object makes the whole unreadable ...
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", strict)
+    # ... unless it closes the array itself. Then it can't be right as the value of a field too.
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, broken string",
+                        {**strict, "columnNameOfCorruptRecord": "broken"})
+    closes = F.regexp_like(text, F.lit(r"\}[^\]]*\]"))
+    whole = F.when(~closes | (field["v"].isNotNull() & field["broken"].isNull()), objects)
+    return _once(whole, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_event_json(text: Column | str) -> Column:
     """Parse a user-event JSON object into the five-field payload struct.
 
@@ -52,18 +72,42 @@ def parse_event_json(text: Column | str) -> Column:
     neither ISO-8601 text nor integer epoch seconds nulls only that field.
     Text without a zone is read as UTC, whatever the session zone is.
     """
-    fields = [f for f in schemas.EVENT_PAYLOAD.fieldNames()]
+    fields = schemas.EVENT_PAYLOAD.fieldNames()
     kinds = ", ".join(f"`{f}` {'variant' if f == 'timestamp' else 'string'}" for f in fields)
-    # As elements of an array, text after the object makes the whole unreadable.
-    objects = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{kinds}>>",
-                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return _once(_whole_object(_col(text), f"struct<{kinds}>"), lambda one: F.struct(
+        *[(_event_timestamp(one[f]) if f == "timestamp" else one[f]).alias(f) for f in fields]))
 
-    def typed(found: Column) -> Column:
-        one = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
-        return F.struct(*[(_event_timestamp(one[f]) if f == "timestamp" else one[f]).alias(f) for f in fields])
 
-    # A lambda's argument is computed once, however often it is used.
-    return F.get(F.transform(F.array(objects), typed), F.lit(0))
+_FIRST_MILLISECONDS = 100_000_000_000  # numbers from here on count as milliseconds
+
+
+def parse_event_tolerantly(text: Column | str) -> Column:
+    """As ``parse_event_json``, for payloads that it refuses.
+
+    An array that holds one object counts as that object. A field may be spelt
+    in another case, unless several such spellings occur. A numeric timestamp may
+    have a fraction, and large numbers count as epoch milliseconds.
+    """
+    one = F.regexp_replace(_col(text), r"^\s*\[([\s\S]*)\]\s*$", "$1")
+
+    def pick(entries: Column, name: str) -> Column:
+        exact = F.filter(entries, lambda e: e["key"] == name)
+        other = F.filter(entries, lambda e: F.lower(e["key"]) == name)
+        spellings = F.size(F.array_distinct(F.transform(other, lambda e: e["key"])))
+        return F.when(F.size(exact) > 0, F.element_at(exact, -1)["value"]).when(
+            spellings == 1, F.element_at(other, -1)["value"])
+
+    def instant(value: Column) -> Column:
+        number = F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+                        F.try_variant_get(value, "$", "decimal(38,12)"))
+        micros = number * F.when(F.abs(number) >= _FIRST_MILLISECONDS, 1000).otherwise(1_000_000)
+        micros = F.when(F.abs(micros) < _LAST_SECOND * 1_000_000, micros.cast("bigint"))
+        return F.coalesce(F.timestamp_micros(micros), _event_timestamp(value))
+
+    texts, values = (F.map_entries(_whole_object(one, f"map<string, {kind}>")) for kind in ("string", "variant"))
+    return _once(F.struct(texts.alias("texts"), values.alias("values")), lambda both: F.struct(*[
+        (_once(pick(both["values"], f), instant) if f == "timestamp" else pick(both["texts"], f)).alias(f)
+        for f in schemas.EVENT_PAYLOAD.fieldNames()]))
 
 
 def format_notification(email: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import decode_utf8_lenient, parse_event_json
+from shoplake.functions import decode_utf8_lenient, parse_event_json, parse_event_tolerantly
 
 PAYLOAD_FIELDS = ["user_id", "event_type", "product_id", "timestamp", "ip_address"]
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -21,13 +21,13 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 INTERACTION_WEIGHTS = {"view": 1, "wishlist": 2, "add_to_cart": 3, "purchase": 5}
 
 
-def parse_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_payload(messages: DataFrame, keep: list[str] | None = None, parse=parse_event_json) -> DataFrame:
     """One parsed event per message: the five payload fields plus ``keep`` columns."""
     keep = list(keep or [])
     # The parse runs inside a generator (inline of a one-element array): a
     # filter on the parsed fields cannot be pushed below it, so Catalyst never
     # copies the JSON parse into each predicate; each payload is parsed once.
-    parsed = parse_event_json(decode_utf8_lenient("value"))
+    parsed = parse(decode_utf8_lenient("value"))
     return messages.select(*keep, F.inline(F.array(parsed)))
 
 
@@ -87,6 +87,13 @@ def to_clean(labelled: DataFrame, extra: list[str] | None = None) -> DataFrame:
                     *extra))
 
 
+def recovered_events(refused: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Clean events from refused messages whose payload a tolerant parse can read."""
+    keep = list(dict.fromkeys(["partition", "offset", "message_time", *(extra or [])]))
+    parsed = parse_payload(refused, keep, parse_event_tolerantly)
+    return to_clean(parsed.withColumn("reason", quarantine_reason("message_time")), extra)
+
+
 def to_quarantine(labelled: DataFrame) -> DataFrame:
     """The refused messages with their raw payload and reason."""
     return labelled.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")

@@ -6,10 +6,11 @@ become a sentinel value with a missing-indicator, so no row fails the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import utc_date
 from shoplake.operators.analytics import popular_products
 from shoplake.operators.ids import dense_index, dense_number
 
@@ -200,3 +202,62 @@ def holdout_hit_rates(strengths: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("users"),
         (F.count_if(F.col("_model")) / F.count(F.lit(1))).alias("model_hit_rate"),
         (F.count_if(F.col("_popular")) / F.count(F.lit(1))).alias("popular_hit_rate"))
+
+
+PROPENSITY_FEATURES = ["events", "days", "purchases", "carts", "products", "recent_events", "recent_purchases", "idle_days"]
+
+
+def purchase_history(clean: DataFrame, until: dt.date) -> DataFrame:
+    """What each user did before the day ``until``: one row per user with an event by then."""
+    day = utc_date("event_time")
+    recent = day >= F.lit(until - dt.timedelta(days=7))
+    bought = F.col("event_type") == "purchase"
+    figures = clean.filter(day < F.lit(until)).groupBy("user_id").agg(
+        F.count("*").alias("events"), F.approx_count_distinct(day).alias("days"), F.count_if(bought).alias("purchases"),
+        F.count_if(F.col("event_type") == "add_to_cart").alias("carts"),
+        F.approx_count_distinct("product_id").alias("products"), F.count_if(recent).alias("recent_events"),
+        F.count_if(recent & bought).alias("recent_purchases"), F.datediff(F.lit(until), F.max(day)).alias("idle_days"))
+    return figures.select("user_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in PROPENSITY_FEATURES])
+
+
+def week_buyers(clean: DataFrame, first: dt.date) -> DataFrame:
+    """(user_id, label 1.0) of the users who buy in the seven days from ``first`` on."""
+    day = utc_date("event_time")
+    week = (day >= F.lit(first)) & (day < F.lit(first + dt.timedelta(days=7)))
+    return clean.filter(week & (F.col("event_type") == "purchase")).select("user_id", F.lit(1.0).alias("label")).distinct()
+
+
+def purchase_propensity(clean: DataFrame, least_buyers: int = 30) -> tuple[PipelineModel | None, DataFrame, float | None]:
+    """The chance that a user buys in the last seven days of ``clean``, from what came before.
+
+    The model learns from the week before: its buyers, and what users had done
+    until then. So nothing of the target week reaches it. With fewer than
+    ``least_buyers`` buyers or others in that week there is no model, and users with more
+    events get a higher probability. Returns the model, (user_id, probability) and
+    the area under the ROC curve on the target week (None without both classes).
+    """
+    latest = clean.agg(F.max(utc_date("event_time"))).first()[0]
+    if latest is None:
+        return None, clean.select("user_id", F.lit(0.0).alias("probability")), None
+    target = latest - dt.timedelta(days=6)
+    before = target - dt.timedelta(days=7)
+
+    def labelled(until: dt.date) -> DataFrame:
+        return purchase_history(clean, until).join(week_buyers(clean, until), "user_id", "left").fillna(0.0, ["label"])
+
+    train = labelled(before)
+    buyers, users = train.agg(F.sum("label"), F.count("*")).first()
+    now = labelled(target)
+    if min(buyers or 0, users - (buyers or 0)) < least_buyers:
+        model, scored = None, now.withColumn("probability", F.col("events") / (F.col("events") + 10))
+    else:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
+            LogisticRegression(regParam=0.01)]).fit(train)
+        scored = model.transform(now).withColumn("probability", vector_to_array("probability")[1])
+    scored = scored.select("user_id", "probability", "label")
+    auc = None
+    if scored.agg(F.count_distinct("label")).first()[0] == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    return model, scored.select("user_id", "probability"), auc

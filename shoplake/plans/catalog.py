@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalog as cat
+from shoplake.operators import families
 from shoplake.session import fresh_dir, work_dir
 from shoplake.sources.sinks import read_current, replace_table
 from shoplake.sources.tables import read_table
@@ -37,6 +38,11 @@ def products_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_gold_table(spark, dimension(spark, tables_dir), "products_dimension")
 
 
+def product_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The family of near-identical listings that each product belongs to."""
+    return families.product_families(read_table(spark, tables_dir, "products"))
+
+
 def gold_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category figures of the dimension, stored as a replaced gold table."""
     return build_gold_table(spark, cat.gold_category_stats(dimension(spark, tables_dir)),

@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import ml
-from shoplake.plans.events import interaction_strengths
+from shoplake.plans.events import clean, interaction_strengths
 from shoplake.session import fresh_dir
 from shoplake.sources.fs import write_text
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
@@ -48,3 +48,14 @@ def recommend_products(spark: SparkSession, tables_dir: str, evaluate: bool = Tr
         log.info("recommendation hold-out: %s", report)
         write_text(spark, f"{base}/holdout.json", json.dumps(report))
     return recs
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's probability to buy within the target week; model and AUC stored."""
+    base = fresh_dir(spark, "models/propensity")
+    events = written(clean(spark, tables_dir, columns=["user_id", "product_id", "event_type", "event_time"]), "clean_events")
+    model, scored, auc = ml.purchase_propensity(events)
+    if model is not None:
+        model.save(f"{base}/model")
+    write_text(spark, f"{base}/report.json", json.dumps({"target_week_auc": auc}))
+    return scored

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplake import schemas
 from shoplake.operators.events import CLEAN_COLUMNS
 from shoplake.plans.catalog import PRODUCTS_DIMENSION_SQL, dimension
-from shoplake.plans.events import CLEAN_EVENTS_SQL, LABELLED_MESSAGES_SQL, PARSED_MESSAGES_SQL
+from shoplake.plans.events import CLEAN_EVENTS_SQL, LABELLED_MESSAGES_SQL, PARSED_MESSAGES_SQL, USER_SESSIONS_SQL
 from shoplake.session import fresh_dir
 from shoplake.sources.tables import table_path
 from shoplake.streaming import jobs
@@ -58,6 +58,13 @@ def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, quarantine_t, jobs.QUARANTINE_TABLE).select("partition", "offset", "value", "reason")
 
 
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events recovered from quarantined messages, as appended to the clean table."""
+    clean_t, quarantine_t = run_silver(spark, tables_dir)
+    number = jobs.recover_quarantined(spark, clean_t, quarantine_t)
+    return read_batches(spark, clean_t, jobs.CLEAN_TABLE).filter(F.col("batch_id") == number).select(*CLEAN_COLUMNS)
+
+
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream_dedup")
     run_to_end(jobs.run_stream_dedup(spark, _event_source(tables_dir), f"{base}/table",
@@ -65,6 +72,14 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.first_deliveries(spark, f"{base}/table").select(*CLEAN_COLUMNS)
 
 
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of the event stream that are closed after a run over all messages."""
+    base = fresh_dir(spark, "sessions")
+    run_to_end(jobs.run_session_events(spark, _event_source(tables_dir), f"{base}/events", f"{base}/checkpoint"))
+    jobs.close_sessions(spark, f"{base}/events", f"{base}/sessions")
+    return read_batches(spark, f"{base}/sessions", jobs.SESSIONS_TABLE).drop("batch_id")
+
+
 def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "topic_replay")
     run_to_end(jobs.run_topic_replay(spark, table_path(tables_dir, "notice_messages"),
@@ -139,6 +154,11 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY value ORDER BY message_time, "pa
 SELECT "partition", "offset", user_id, event_type, product_id, ip_address, event_time FROM r WHERE k = 1
 """
 
+STREAM_SESSIONS_SQL = f"""
+SELECT s.* FROM ({USER_SESSIONS_SQL}) s
+WHERE session_end + INTERVAL 3 DAY + INTERVAL 30 MINUTE <= (SELECT MAX(event_time) FROM ({CLEAN_EVENTS_SQL}) c)
+"""
+
 TOPIC_REPLAY_SQL = """
 SELECT "partition", "offset", TRY(decode(value)) AS message FROM notice_messages
 """

@@ -21,14 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions import decode_utf8_strict, utc_date
 from shoplake.operators import events as ev
 from shoplake.operators.joins import broadcast_if_small
+from shoplake.operators.sessions import user_sessions
 from shoplake.sources.messages import read_message_stream
-from shoplake.streaming.runner import read_batches, start, write_batch_once
+from shoplake.streaming.runner import batch_numbers, read_batches, start, write_batch_once
 
 SEEN = "topic string, partition int, offset bigint, batch_id int, message_date date"
 CLEAN_TABLE = ("partition int, offset bigint, user_id string, event_type string, product_id string, "
                "ip_address string, event_time timestamp, topic string, batch_id int, message_date date")
-QUARANTINE_TABLE = ("partition int, offset bigint, value binary, reason string, topic string, "
-                    "batch_id int, message_date date")
+QUARANTINE_TABLE = ("partition int, offset bigint, value binary, reason string, message_time timestamp, "
+                    "topic string, batch_id int, message_date date")
 
 
 # ----------------------------------------------------------- transformations
@@ -73,30 +74,6 @@ def enrich(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     return clean.join(dim, "product_id", "left")
 
 
-def sessions_stream(messages: DataFrame, gap_s: int = 1800,
-                    lateness: str = "3 days") -> DataFrame:
-    """User sessions of the live stream: events less than ``gap_s`` seconds apart
-    share a session.
-
-    Spark merges session windows that touch, so the window gap is one
-    microsecond shorter than ``gap_s``: an event exactly ``gap_s`` after the
-    previous one starts a new session. A session is appended once the
-    event-time watermark passes its end, so late events within ``lateness``
-    still join their session; the same watermark bounds the state that drops
-    repeated offsets.
-    """
-    gap = f"{gap_s * 1_000_000 - 1} microseconds"
-    labelled = ev.parsed_messages(messages)
-    clean = (ev.to_clean(labelled, ["topic"]).withWatermark("event_time", lateness)
-             .dropDuplicatesWithinWatermark(ev.MESSAGE_ID))
-    return clean.groupBy("user_id", F.session_window("event_time", gap)).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
-        F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"),
-    ).select("user_id", "session_start", "session_end", "events", "products", "purchased")
-
-
 # ---------------------------------------------------------------------- jobs
 
 # So that a first run over a long topic is not one batch. Kafka's own limit is
@@ -143,7 +120,7 @@ def run_silver(spark: SparkSession, source: str | None, clean_table: str, quaran
             write_batch_once(ev.to_clean(batch, ["topic", "message_date"]), clean_table, batch_id,
                              partition_by=["message_date"])
             refused = batch.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "value", "reason", "topic", "message_date")
+                "partition", "offset", "value", "reason", "message_time", "topic", "message_date")
             write_batch_once(refused, quarantine_table, batch_id, partition_by=["message_date"])
         finally:
             batch.unpersist()
@@ -151,6 +128,24 @@ def run_silver(spark: SparkSession, source: str | None, clean_table: str, quaran
     return start(labelled, checkpoint=checkpoint, foreach_batch=write, available_now=available_now)
 
 
+def recover_quarantined(spark: SparkSession, clean_table: str, quarantine_table: str) -> int:
+    """Append the usable events of quarantined messages to the clean table; returns the batch's number.
+
+    The quarantine stays as it is. Messages that the clean table has already are
+    left out, so another run appends only what was quarantined since. Such batches
+    have numbers below zero, apart from those of the stream.
+    """
+    refused = read_batches(spark, quarantine_table, QUARANTINE_TABLE)
+    clean = read_batches(spark, clean_table, CLEAN_TABLE)
+    dates = refused.select("message_date").distinct()
+    known = clean.join(dates, "message_date", "left_semi").select(*ev.MESSAGE_ID)
+    events = ev.recovered_events(refused, ["topic", "message_date"]).join(known, ev.MESSAGE_ID, "left_anti")
+    number = min([0, *batch_numbers(spark, clean_table)]) - 1
+    columns = [c for c in spark.createDataFrame([], CLEAN_TABLE).columns if c != "batch_id"]
+    write_batch_once(events.select(*columns), clean_table, number, partition_by=["message_date"])
+    return number
+
+
 def _run_on_clean(spark: SparkSession, source: str | None, table: str, checkpoint: str, change,
                   kafka_options: dict | None, available_now: bool, keep_value: bool = False) -> StreamingQuery:
     """Append ``change(clean events)`` of every new message to ``table``.
@@ -250,9 +245,37 @@ def run_events_enriched(spark: SparkSession, source: str | None, dimension: Data
     return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now)
 
 
-def run_user_sessions(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
-                      gap_s: int = 1800, lateness: str = "3 days",
-                      kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append closed user sessions of the event stream to a table."""
-    out = sessions_stream(_source(spark, source, kafka_options), gap_s, lateness)
-    return start(out, checkpoint=checkpoint, path=table, available_now=available_now)
+SESSION_EVENTS_TABLE = ("user_id string, event_type string, product_id string, event_time timestamp, "
+                        "topic string, partition int, offset bigint, batch_id int, message_date date")
+SESSIONS_TABLE = ("user_id string, session_start timestamp, session_end timestamp, events bigint, products bigint, "
+                  "purchased boolean, batch_id int")
+
+
+def run_session_events(spark: SparkSession, source: str | None, table: str, checkpoint: str, *,
+                       kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append what sessions need of each clean event; ``close_sessions`` makes sessions of them."""
+    def change(clean: DataFrame) -> DataFrame:
+        return clean.select("user_id", "event_type", "product_id", "event_time", *ev.MESSAGE_ID, "message_date")
+
+    return _run_on_clean(spark, source, table, checkpoint, change, kafka_options, available_now)
+
+
+def close_sessions(spark: SparkSession, events_table: str, sessions_table: str, gap_s: int = 1800,
+                   lateness: str = "3 days") -> int:
+    """Append the sessions that have closed since the last call; returns the batch's number.
+
+    A session is closed once the latest event of all users comes ``lateness``
+    and one gap after its end. Until then, late events may extend it, reopen it or
+    join it to another. One that comes later still does not change a
+    session in the table, nor does it bring a second session for the same time.
+    """
+    events = read_batches(spark, events_table, SESSION_EVENTS_TABLE)
+    latest = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
+    closed = F.col("session_end") + F.expr(f"INTERVAL {lateness}") + F.expr(f"INTERVAL {gap_s} seconds")
+    sessions = user_sessions(events, gap_s).filter(closed <= F.timestamp_micros(F.lit(latest).cast("bigint")))
+    known = read_batches(spark, sessions_table, SESSIONS_TABLE)
+    number = max([0, *batch_numbers(spark, sessions_table)]) + 1
+    there = known.select(F.col("user_id").alias("_user"), F.col("session_start").alias("_start"), F.col("session_end").alias("_end"))
+    overlap = (F.col("user_id") == F.col("_user")) & (F.col("session_start") <= F.col("_end")) & (F.col("session_end") >= F.col("_start"))
+    write_batch_once(sessions.join(there, overlap, "left_anti"), sessions_table, number)
+    return number

@@ -53,6 +53,12 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all batches of a table so far, those without rows included."""
+    names = fs.child_names(spark, path)
+    return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+
 def _attempts(spark: SparkSession, folder: str) -> tuple[int, list[str]]:
     """How many attempts at a batch there are, and the folder of the committed one, if any."""
     names = [n for n in fs.child_names(spark, folder) if n.startswith("attempt=")]
@@ -73,6 +79,8 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, *, fmt: str = "par
     number, done = _attempts(spark, target)
     if done:
         return False
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # a few files for each date, more for a large one
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.functions import parse_event_json
+from shoplake.functions import parse_event_json, parse_event_tolerantly
 from shoplake.operators import events as ev
 from shoplake.streaming import jobs
 from shoplake.streaming.runner import run_to_end
@@ -29,6 +29,11 @@ PAYLOADS = [
     ('[{"user_id":"u1"}]', (None, None)),
     ('{"user_id":"u1",', (None, None)),
     ("New user created: a@example.com", (None, None)),
+    ('{"user_id":"u1"}] xyz', (None, None)),
+    ('{"user_id":"u1"}],[{"user_id":"u2"}', (None, None)),
+    ('{"user_id":"u1"},"w":[1]', (None, None)),
+    ('{"user_id":NaN}', (None, None)),
+    ('{"user_id":"a}] b","x":[{"y":1}]}', ("a}] b", None)),
     ("", (None, None)),
     (None, (None, None)),
 ]
@@ -132,3 +137,21 @@ def test_timestamps_need_a_full_date_and_time(spark):
         F.unix_seconds(parse_event_json("t")["timestamp"]).alias("s"), parse_event_json("t")["user_id"].alias("u")).collect()
     assert [r.s for r in rows] == [None] * len(loose) + [1767225600] * len(strict)
     assert {r.u for r in rows} == {"1"}
+
+
+def test_tolerant_parse_of_refused_payloads(spark):
+    # Made-up payloads for the test.
+    first = dt.datetime(2023, 11, 14, 22, 13, 20)
+    cases = [
+        ('[{"user_id":"u1","timestamp":1700000000}]', ("u1", first)),
+        ('[{"user_id":"u1"},{"user_id":"u2"}]', (None, None)),
+        ('{"USER_ID":"u1","Timestamp":1700000000000}', ("u1", first)),
+        ('{"USER_ID":"u1","User_Id":"u2"}', (None, None)),
+        ('{"USER_ID":"u1","user_id":"u2","timestamp":1700000000.1234567}', ("u2", first.replace(microsecond=123456))),
+        ('{"user_id":7.0,"timestamp":"2023-11-14T22:13:20Z"}', ("7.0", first)),
+        ('[{"user_id":"u1"}],[{"user_id":"u2"}]', (None, None)),
+        ("[]", (None, None)), (None, (None, None)),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = rows.select("i", parse_event_tolerantly("t").alias("p")).orderBy("i").collect()
+    assert [(r.p.user_id, r.p.timestamp and r.p.timestamp.astimezone(UTC).replace(tzinfo=None)) for r in got] == [c for _, c in cases]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.operators import events as ev
 from shoplake.operators.profiling import distinct_counts
 from shoplake.plans import catalog, events, files, profile
 from shoplake.sources.tables import read_table
@@ -117,3 +120,21 @@ def test_users_who_have_seen_most_candidates_still_get_all_recommendations(spark
     assert {r.product_id for r in got} == {f"p{i}" for i in range(30, 40)}
     assert [r.score for r in got] == sorted((r.score for r in got), reverse=True)
     assert recs.count() == 41 * 10
+
+
+def test_purchase_propensity_ranks_buyers(spark):
+    from shoplake.plans import models
+    scored = models.purchase_propensity(spark, tables("sf0.1")).toPandas().set_index("user_id").probability
+    assert scored.between(0, 1).all() and scored.index.is_unique
+    clean = ev.clean_events(spark.read.parquet(os.path.join(tables("sf0.1"), "event_messages.parquet"))).toPandas()
+    day = clean.event_time.dt.normalize()
+    target = day.max() - pd.Timedelta(days=6)
+    counts = clean[day < target].groupby("user_id").size()
+    buyers = set(clean[(day >= target) & (clean.event_type == "purchase")].user_id)
+    assert set(counts.index) == set(scored.index)
+
+    def auc(score):
+        ranks, bought = score.rank(), score.index.isin(buyers)
+        n = bought.sum()
+        return (ranks[bought].sum() - n * (n + 1) / 2) / (n * (len(score) - n))
+    assert auc(scored) >= auc(counts) - 0.03

@@ -112,13 +112,23 @@ def test_streamed_sessions_equal_batch_sessions_once_closed(spark, scratch_dir):
     values = [event("1", 0), event("1", 29), event("1", 59), event("1", 89, "purchase"),
               event("1", 89), event("2", 10), event("2", 40), event("9", 60 * 24 * 10)]
     _write_messages(source, "p0", values, 0, dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
-    run_to_end(jobs.run_user_sessions(spark, source, table, ck, lateness="1 hour"))
-    run_to_end(jobs.run_user_sessions(spark, source, table, ck, lateness="1 hour"))
-    streamed = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    sessions = os.path.join(scratch_dir, "sessions")
+
+    def streamed():
+        run_to_end(jobs.run_session_events(spark, source, table, ck))
+        jobs.close_sessions(spark, table, sessions)
+        return sorted(tuple(r) for r in read_batches(spark, sessions, jobs.SESSIONS_TABLE).drop("batch_id").collect())
+
+    found = streamed()
     messages = spark.read.schema(schemas.MESSAGE).parquet(source)
     batch = sorted(tuple(r) for r in user_sessions(ev.clean_events(messages)).collect()
                    if r.user_id != "9")
-    assert streamed == batch
+    assert found == batch and streamed() == batch
+    # A later batch with events out of order: one for a closed session, and a session of its own.
+    late = [event("1", 5), event("3", 7), event("3", 20), event("9", 60 * 24 * 10 + 5)]
+    _write_messages(source, "p1", late, 100, dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
+    more = streamed()
+    assert [r for r in more if r[0] != "3"] == batch and [r[3] for r in more if r[0] == "3"] == [2]
 
 
 def _land(spark, source: str, rows: list[tuple]) -> None:
@@ -188,3 +198,19 @@ def test_window_counts_hold_events_of_old_files_read_in_later_batches(spark, scr
     run_to_end(jobs.run_event_counts(spark, source, table, ck))
     counts = jobs.latest_window_counts(spark, table).collect()
     assert sorted((r.window_start.month, r.events) for r in counts) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_recovered_events_are_appended_once(spark, scratch_dir):
+    source, ck = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "ck")
+    clean_t, quar_t = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    _write_messages(source, "p0", [GOOD, BAD, f"[{OTHER}]", GOOD.upper().replace("T00", "T00")], 0)
+    run_to_end(jobs.run_silver(spark, source, clean_t, quar_t, ck))
+    assert read_batches(spark, clean_t).count() == 1
+    jobs.recover_quarantined(spark, clean_t, quar_t)
+    assert sorted(r.offset for r in read_batches(spark, clean_t).collect()) == [0, 2, 3]
+    jobs.recover_quarantined(spark, clean_t, quar_t)
+    assert read_batches(spark, clean_t).count() == 3 and read_batches(spark, quar_t).count() == 3
+    _write_messages(source, "p1", [f"[{GOOD}]"], 9)
+    run_to_end(jobs.run_silver(spark, source, clean_t, quar_t, ck))
+    jobs.recover_quarantined(spark, clean_t, quar_t)
+    assert sorted(r.offset for r in read_batches(spark, clean_t).collect()) == [0, 2, 3, 9]
