@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.byte_pairs import PIECES, byte_letters, read_description
 from shoplake.llm.per_text import per_text
-from shoplake.llm.tables import written
+from shoplake.sources.tables import written
 
 GROUP_PIECES = 20_000   # pieces that are packed together
 
@@ -51,7 +51,10 @@ class FastEncoder:
             return np.concatenate([np.array(some, np.uint32) for some in ids])
 
 
-fast_encoder = lru_cache(maxsize=1)(FastEncoder)  # a Python worker keeps it between tasks
+@lru_cache(maxsize=1)
+def fast_encoder(description: str) -> FastEncoder:
+    """The encoder of a tokenizer file's text; a Python worker keeps it between tasks."""
+    return FastEncoder(description)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0,

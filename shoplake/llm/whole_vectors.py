@@ -22,7 +22,7 @@ def whole_vectors(vectors: DataFrame, scale: int, keep: tuple[str, ...] = ("vec_
     usable = F.forall(e, lambda v: F.coalesce(F.abs(v.cast("double") * scale) < LARGEST, F.lit(False))
                       & ~F.isnan(v))
     return vectors.filter(usable).select(
-        *keep, F.transform(e, lambda v: F.floor(v.cast("double") * scale).cast("int")).alias("x"))
+        *keep, F.transform(e, lambda v: F.floor(v.cast("double") * scale).try_cast("int")).alias("x"))
 
 
 def as_matrix(column: pa.Array, width: int, kind: type = np.int64) -> np.ndarray:
