@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalog as cat
-from shoplake.operators import families
+from shoplake.operators import families, similar
 from shoplake.session import fresh_dir, work_dir
 from shoplake.sources.sinks import read_current, replace_table
 from shoplake.sources.tables import read_table
@@ -43,6 +43,11 @@ def product_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return families.product_families(read_table(spark, tables_dir, "products"))
 
 
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most similar titles, for each product."""
+    return similar.similar_products(read_table(spark, tables_dir, "products"))
+
+
 def gold_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category figures of the dimension, stored as a replaced gold table."""
     return build_gold_table(spark, cat.gold_category_stats(dimension(spark, tables_dir)),
@@ -157,3 +162,20 @@ SELECT d.product_id, d.category, d.price, q.q1, q.q3
 FROM d JOIN q ON d.category IS NOT DISTINCT FROM q.category
 WHERE d.price > q.q3 + 3 * (q.q3 - q.q1) OR d.price < q.q1 - 3 * (q.q3 - q.q1)
 """
+
+SIMILAR_PRODUCTS_SQL = r"""
+WITH w AS MATERIALIZED (
+  SELECT DISTINCT asin, word FROM (
+    SELECT asin, unnest(string_split_regex(lower(title), '[\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+')) AS word
+    FROM products) x WHERE word <> ''),
+v AS MATERIALIZED (
+  SELECT asin, word, pow(ln((SELECT COUNT(DISTINCT asin) FROM w) / COUNT(*) OVER (PARTITION BY word)), 2) AS weight FROM w),
+s AS MATERIALIZED (SELECT asin, SUM(weight) AS size FROM v GROUP BY asin HAVING SUM(weight) > 0),
+p AS (SELECT a.asin, b.asin AS other, SUM(a.weight) AS shared FROM v a JOIN v b USING (word)
+      WHERE a.asin <> b.asin GROUP BY ALL),
+r AS (SELECT p.asin, other, round(shared / sqrt(s.size * o.size), 6) AS similarity
+      FROM p JOIN s ON s.asin = p.asin JOIN s o ON o.asin = p.other)
+SELECT asin AS product_id, CAST(ROW_NUMBER() OVER (PARTITION BY asin ORDER BY similarity DESC, other) AS INT) AS rank,
+       other AS other_product_id, similarity
+FROM r WHERE similarity >= 0.5 QUALIFY rank <= 10
+"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import analytics as an
-from shoplake.operators import coviews
+from shoplake.operators import audiences, coviews
 from shoplake.operators import events as ev
 from shoplake.operators.sessions import user_sessions as _user_sessions
-from shoplake.plans.catalog import dimension
+from shoplake.plans.catalog import build_gold_table, dimension
 from shoplake.session import fresh_dir
 from shoplake.sources.tables import read_table
 
@@ -114,6 +115,13 @@ def user_sessions(spark, tables_dir):
     return _user_sessions(clean(spark, tables_dir, columns=_UPTE))
 
 
+def audience_overlap(spark, tables_dir):
+    """Users that each two categories share per month, from the stored daily audiences."""
+    events = valid(spark, tables_dir, ["user_id", "product_id", "event_time"])
+    daily = build_gold_table(spark, audiences.daily_audiences(events, dimension(spark, tables_dir)), "category_audiences")
+    return audiences.audience_overlap(daily, F.trunc("day", "month")).withColumnRenamed("period", "month")
+
+
 def approx_top_products(spark, tables_dir):
     return an.approx_top_products(clean(spark, tables_dir, columns=["product_id", "event_type"]))
 
@@ -383,3 +391,17 @@ SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS weeks_aft
        CAST(COUNT(*) AS BIGINT) AS active_users
 FROM a JOIN f USING (user_id) GROUP BY ALL
 """
+
+# Exact figures, which the estimates of audience_overlap must come near.
+AUDIENCE_OVERLAP_SQL = f"""
+WITH u AS MATERIALIZED (
+  SELECT DISTINCT CAST(date_trunc('month', event_time) AS DATE) AS month, category, user_id
+  FROM ({CLEAN_EVENTS_SQL}) c JOIN ({_DIM}) d USING (product_id) WHERE category IS NOT NULL),
+n AS (SELECT month, category, COUNT(*) AS users FROM u GROUP BY ALL),
+s AS (SELECT month, a.category AS category_a, b.category AS category_b, COUNT(*) AS shared
+      FROM u a JOIN u b USING (month, user_id) WHERE a.category < b.category GROUP BY ALL)
+SELECT a.month, a.category AS category_a, b.category AS category_b, a.users AS users_a, b.users AS users_b,
+       COALESCE(s.shared, 0) AS shared_users
+FROM n a JOIN n b ON a.month = b.month AND a.category < b.category
+LEFT JOIN s ON s.month = a.month AND s.category_a = a.category AND s.category_b = b.category
+"""

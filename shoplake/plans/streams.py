@@ -95,6 +95,13 @@ def streaming_product_view_counts(spark: SparkSession, tables_dir: str) -> DataF
         "product_id", F.col("views").cast("bigint").alias("views"))
 
 
+def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend score of each product, in which interest halves every day."""
+    base = fresh_dir(spark, "trends")
+    run_to_end(jobs.run_trends(spark, _event_source(tables_dir), f"{base}/scores", f"{base}/seen", f"{base}/checkpoint"))
+    return jobs.latest_trends(spark, f"{base}/scores")
+
+
 def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "event_counts")
     run_to_end(jobs.run_event_counts(spark, _event_source(tables_dir), f"{base}/table",
@@ -168,6 +175,14 @@ SELECT product_id, CAST(COUNT(*) AS BIGINT) AS views FROM ({CLEAN_EVENTS_SQL}) c
 WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id
 """
 
+TRENDING_PRODUCTS_SQL = f"""
+WITH c AS MATERIALIZED ({CLEAN_EVENTS_SQL}),
+w AS (SELECT *, CASE event_type WHEN 'view' THEN 1 WHEN 'wishlist' THEN 2 WHEN 'add_to_cart' THEN 3
+                WHEN 'purchase' THEN 5 END AS weight FROM c)
+SELECT product_id, SUM(weight * pow(2, (epoch_us(event_time) - (SELECT epoch_us(MAX(event_time)) FROM c)) / 86400e6)) AS score
+FROM w WHERE weight IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id
+"""
+
 EVENTS_ENRICHED_SQL = f"""
 SELECT c."partition", c."offset", c.user_id, c.event_type, c.product_id, c.event_time, d.title,
        d.category, d.price

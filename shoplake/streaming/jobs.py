@@ -22,6 +22,7 @@ from shoplake.functions import decode_utf8_strict, utc_date
 from shoplake.operators import events as ev
 from shoplake.operators.joins import broadcast_if_small
 from shoplake.operators.sessions import user_sessions
+from shoplake.operators.trends import interest, trend_scores
 from shoplake.sources.messages import read_message_stream
 from shoplake.streaming.runner import batch_numbers, read_batches, start, write_batch_once
 
@@ -209,6 +210,35 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, VIEWS_TABLE).groupBy("product_id").agg(F.count("*").alias("views"))
 
 
+SCORES_TABLE = "product_id string, score double, as_of bigint, batch_id int"
+
+
+def run_trends(spark: SparkSession, source: str | None, scores_table: str, seen_table: str, checkpoint: str, *,
+               kafka_options: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append the trend scores of each micro-batch; ``latest_trends`` adds them up.
+
+    ``seen_table`` gets the offsets of the messages that count already. It is written
+    last, so a batch that fails in between is computed again from the same messages.
+    """
+    labelled = ev.parsed_messages(_source(spark, source, kafka_options))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = new_messages(batch.where(F.col("reason").isNull()), [seen_table], batch_id)
+        new = ev.to_clean(new, ["topic", "message_date"]).persist()
+        try:
+            write_batch_once(interest(new), scores_table, batch_id)
+            write_batch_once(new.select(*ev.MESSAGE_ID, "message_date"), seen_table, batch_id, partition_by=["message_date"])
+        finally:
+            new.unpersist()
+
+    return start(labelled, checkpoint=checkpoint, foreach_batch=write, available_now=available_now)
+
+
+def latest_trends(spark: SparkSession, scores_table: str) -> DataFrame:
+    """Current trend score per product from the table of ``run_trends``."""
+    return trend_scores(read_batches(spark, scores_table, SCORES_TABLE))
+
+
 WINDOW_EVENTS_TABLE = ("window_start timestamp, window_end timestamp, event_type string, topic string, "
                        "partition int, offset bigint, batch_id int, message_date date")
 
