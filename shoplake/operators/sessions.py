@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def user_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) -> DataFrame:
-    """One row per session: user, start, end, events, distinct products, purchased."""
+def in_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) -> DataFrame:
+    """Every event with ``_session``, the start of its session, which is unique for each user."""
     ev = (clean.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
           .select("user_id", "event_time", "product_id", "event_type",
                   F.unix_micros("event_time").alias("_t")))
@@ -51,10 +51,13 @@ def user_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) ->
     before = by_user.rowsBetween(Window.unboundedPreceding, -1)
     carried = starts.withColumn("_carried", F.max("_bucket_start").over(before))
     ev = ev.join(carried.select("user_id", "_b", "_carried"), ["user_id", "_b"])
-    ev = ev.withColumn("_session", F.coalesce("_local", "_carried"))
+    return ev.withColumn("_session", F.coalesce("_local", "_carried"))
+
 
+def user_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) -> DataFrame:
+    """One row per session: user, start, end, events, distinct products, purchased."""
     # 3. one row per session
-    return ev.groupBy("user_id", "_session").agg(
+    return in_sessions(clean, gap_s, bucket_s).groupBy("user_id", "_session").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products"),
         F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import analytics as an
-from shoplake.operators import audiences, coviews
+from shoplake.operators import audiences, baskets, coviews
 from shoplake.operators import events as ev
 from shoplake.operators.sessions import user_sessions as _user_sessions
 from shoplake.plans.catalog import build_gold_table, dimension
@@ -115,6 +115,11 @@ def user_sessions(spark, tables_dir):
     return _user_sessions(clean(spark, tables_dir, columns=_UPTE))
 
 
+def basket_rules(spark, tables_dir):
+    """Products that go together in the same shopping sessions."""
+    return baskets.basket_rules(baskets.session_baskets(valid(spark, tables_dir, _UPTE)))
+
+
 def audience_overlap(spark, tables_dir):
     """Users that each two categories share per month, from the stored daily audiences."""
     events = valid(spark, tables_dir, ["user_id", "product_id", "event_time"])
@@ -405,3 +410,23 @@ SELECT a.month, a.category AS category_a, b.category AS category_b, a.users AS u
 FROM n a JOIN n b ON a.month = b.month AND a.category < b.category
 LEFT JOIN s ON s.month = a.month AND s.category_a = a.category AND s.category_b = b.category
 """
+
+BASKET_RULES_SQL = f"""
+WITH e AS MATERIALIZED (SELECT user_id, product_id, event_time FROM ({CLEAN_EVENTS_SQL}) c),
+f AS (SELECT *, CASE WHEN event_time - LAG(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                          < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM e),
+b AS MATERIALIZED (SELECT DISTINCT user_id, session, product_id AS p FROM (
+       SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM f) x
+     WHERE product_id IS NOT NULL),
+n AS (SELECT COUNT(*) AS baskets FROM (SELECT DISTINCT user_id, session FROM b) x),
+s AS MATERIALIZED (
+  SELECT [p] AS items, COUNT(*) AS n FROM b GROUP BY ALL
+  UNION ALL SELECT [x.p, y.p], COUNT(*) FROM b x JOIN b y USING (user_id, session) WHERE x.p < y.p GROUP BY ALL
+  UNION ALL SELECT [x.p, y.p, z.p], COUNT(*) FROM b x JOIN b y USING (user_id, session) JOIN b z USING (user_id, session)
+            WHERE x.p < y.p AND y.p < z.p GROUP BY ALL),
+r AS (SELECT list_filter(items, lambda i: i <> consequent) AS antecedent, consequent, n
+      FROM (SELECT items, unnest(items) AS consequent, n FROM s WHERE len(items) > 1 AND n >= 2) x)
+SELECT antecedent, consequent, r.n AS baskets, r.n / baskets AS support, r.n / a.n AS confidence,
+       (r.n / a.n) / (c.n / baskets) AS lift
+FROM r JOIN s a ON a.items = r.antecedent JOIN s c ON c.items = [r.consequent], n WHERE r.n >= baskets / 10000
+"""
