@@ -52,10 +52,9 @@ def _whole_object(text: Column, kind: str) -> Column:
     # As elements of an array, text after the object makes the whole unreadable ...
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", strict)
     # ... unless it closes the array itself. Then it can't be right as the value of a field too.
-    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, broken string",
-                        {**strict, "columnNameOfCorruptRecord": "broken"})
+    field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     closes = F.regexp_like(text, F.lit(r"\}[^\]]*\]"))
-    whole = F.when(~closes | (field["v"].isNotNull() & field["broken"].isNull()), objects)
+    whole = F.when(~closes | field.isNotNull(), objects)
     return _once(whole, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
