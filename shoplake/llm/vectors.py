@@ -1,15 +1,18 @@
 """Near-duplicate embeddings by binary codes of randomly rotated vectors.
 
 A random rotation spreads a unit vector evenly over its coordinates, so their
-signs, with one stored correction factor per vector, give an unbiased estimate
-of its inner product with any other vector and a bound on the error. Vectors
-meet in buckets, whose keys are further sign bits; there, only pairs whose
-upper bound reaches the threshold are computed exactly.
+signs, with one correction factor, give an unbiased estimate of its inner
+product with any other vector and a bound on the error. Each vector's signs and
+factor are stored once, with its coordinates rounded to four bits for the other
+side of an estimate. Vectors meet in buckets, whose keys are further sign bits.
+Only these codes go there; full vectors follow for those members of a bucket
+that have a partner whose upper bound reaches the threshold.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,8 @@ from shoplake.sources.tables import written
 BUCKET = 512   # vectors that a bucket holds on average
 CELL = 1024    # vectors of one bucket that a task compares with as many others
 MARGIN = 3.0   # error bound in standard deviations
+CODE = "signs binary, factor double, steps binary, low double, width double"
+CELL_KEY = ["size", "key", "bucket", "i", "j"]
 
 
 def rotation(size: int, number: int) -> np.ndarray:
@@ -30,6 +35,13 @@ def rotation(size: int, number: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def unit_vectors(embedding: pd.Series) -> np.ndarray:
+    """Vectors of one size at length one, however large or small their components are."""
+    rows = np.stack(embedding).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1)[:, None]
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
 def plan_buckets(vectors: int, cosine: float, recall: float) -> tuple[int, int]:
     """(bits per key, number of keys) so that a pair at ``cosine`` shares a bucket with
     probability ``recall`` at least, and buckets keep their average size."""
@@ -47,23 +59,70 @@ def bucket_keys(unit: np.ndarray, bits: int, keys: int) -> np.ndarray:
     return signs.reshape(len(unit), keys, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def matching_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of unit vectors with an exact inner product of ``cosine`` or more.
+def encode(unit: np.ndarray) -> pd.DataFrame:
+    """The stored code of each unit vector.
 
-    The sign code x of a rotated vector o estimates <o, q> as <x, q> / <x, o>;
-    the error's deviation is sqrt((1 / <x, o>^2 - 1) / (d - 1)) at most.
+    ``signs`` has one bit for each rotated coordinate and ``factor`` is the inner
+    product of the sign vector with the rotated one. ``steps`` has four bits for each
+    coordinate, which stand for ``low + width * step``; a fixed random shift before
+    rounding keeps their errors free of bias.
+    """
+    size = unit.shape[1]
+    turned = unit @ rotation(size, 0).T
+    low = turned.min(axis=1)
+    width = np.maximum(turned.max(axis=1) - low, 1e-9) / 15
+    shift = np.random.default_rng(size).random(size)
+    steps = np.floor((turned - low[:, None]) / width[:, None] + shift).clip(0, 15).astype(np.uint8)
+    steps = np.pad(steps, ((0, 0), (0, size % 2)))
+    return pd.DataFrame({
+        "signs": [row.tobytes() for row in np.packbits(turned > 0, axis=1)],
+        "factor": np.abs(turned).sum(axis=1) / math.sqrt(size),
+        "steps": [row.tobytes() for row in steps[:, ::2] << 4 | steps[:, 1::2]],
+        "low": low, "width": width})
+
+
+def undecided_pairs(a: pd.DataFrame, b: pd.DataFrame, size: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of codes whose vectors may have an inner product of ``cosine`` or more.
+
+    The sign vector x of a rotated vector o estimates <o, q> as <x, q> / <x, o>. The
+    error's deviation is sqrt((1 / <x, o>^2 - 1) * (1 - <o, q>^2) / (d - 1)), so among
+    the pairs that reach ``cosine`` it is largest right there. Rounding q adds a
+    deviation of half a step at most.
     """
-    size = a.shape[1]
-    turn = rotation(size, 0)
-    turned, other = a @ turn.T, b @ turn.T
-    code = np.where(turned > 0, 1, -1) / math.sqrt(size)
-    factor = (code * turned).sum(axis=1)
-    error = MARGIN * np.sqrt((1 / factor ** 2 - 1).clip(0) / max(size - 1, 1))
-    estimate = (code / factor[:, None]) @ other.T
-    i, j = np.nonzero(estimate + error[:, None] >= cosine)
-    exact = np.concatenate([np.einsum("ij,ij->i", a[i[k:k + 65536]], b[j[k:k + 65536]])
-                            for k in range(0, len(i), 65536)] or [np.zeros(0)])
-    return i[exact >= cosine], j[exact >= cosine]
+    signs = np.unpackbits(_bytes(a["signs"]), axis=1, count=size).astype(np.float32) * 2 - 1
+    packed = _bytes(b["steps"])
+    steps = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(b), -1)[:, :size]
+    other = (b["low"].to_numpy()[:, None] + b["width"].to_numpy()[:, None] * steps).astype(np.float32)
+    factor = a["factor"].to_numpy()
+    spread = (1 / factor ** 2 - 1).clip(0) * (1 - cosine ** 2) / max(size - 1, 1)
+    rounding = (b["width"].max() / 2 / factor) ** 2
+    least = (cosine - MARGIN * np.sqrt(spread + rounding)) * factor * math.sqrt(size)
+    return np.nonzero(signs @ other.T >= least[:, None].astype(np.float32))
+
+
+def _bytes(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+
+
+def pairs_of_cell(cell: pd.DataFrame, match: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """The row pairs that ``match`` finds between the two parts of a cell (or within its single part).
+
+    A pair that shares several buckets counts where its first common key is.
+    """
+    key, i, j = (int(cell[c].iloc[0]) for c in ("key", "i", "j"))
+    part, buckets = cell["part"].to_numpy(), np.stack(cell["buckets"])
+    left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
+    if not len(left) or not len(right):
+        return left[:0], right[:0]
+    a, b = match(left, right)
+    a, b = left[a], right[b]
+    if i == j:
+        a, b = a[a < b], b[a < b]
+    first = np.ones(len(a), bool)
+    for earlier in buckets.T[:key]:
+        first &= earlier[a] != earlier[b]
+    return a[first], b[first]
 
 
 def tie_together(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
@@ -80,23 +139,21 @@ def tie_together(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         label = least
 
 
-def compare_cell(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between the two parts of a cell (or within its single part).
+def open_members(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """The members of a cell that have an undecided partner there, judged by the codes alone.
 
-    A pair that shares several buckets counts where its first common key is.
+    Either vector of a pair can take the side of the signs; within a part the lower row does.
     """
-    key, i, j = (int(cell[c].iloc[0]) for c in ("key", "i", "j"))
     cell = cell.sort_values("node", kind="stable")
-    unit = np.stack(cell["embedding"]).astype(np.float64)
-    unit /= np.linalg.norm(unit, axis=1)[:, None]
-    part, buckets = cell["part"].to_numpy(), np.stack(cell["buckets"])
-    left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
-    a, b = matching_pairs(unit[left], unit[right], cosine)
-    a, b = left[a], right[b]
-    once = a < b if i == j else slice(None)
-    a, b = a[once], b[once]
-    first = (buckets[a] == buckets[b]).argmax(axis=1) == key if len(a) else np.zeros(0, bool)
-    a, b = a[first], b[first]
+    size = int(cell["size"].iloc[0])
+    a, b = pairs_of_cell(cell, lambda x, y: undecided_pairs(cell.iloc[x], cell.iloc[y], size, cosine))
+    return cell.iloc[np.union1d(a, b)][[*CELL_KEY, "part", "node"]]
+
+
+def compare_cell(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Exact links between the given members of a cell, from their full vectors."""
+    unit = unit_vectors(cell["embedding"])
+    a, b = pairs_of_cell(cell, lambda x, y: np.nonzero(unit[x] @ unit[y].T >= cosine))
     copies = cell["copies"].to_numpy()
     links = np.zeros(len(cell), np.int64)
     np.add.at(links, a, copies[b])
@@ -127,26 +184,30 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.9
         F.any_value("embedding").cast("array<double>").alias("embedding")), "vectors")
     bits, keys = plan_buckets(groups.count(), cosine, recall)
 
-    @F.pandas_udf("array<bigint>")
-    def buckets(embedding: pd.Series) -> pd.Series:
-        keys_of = {}
-        for size, some in embedding.groupby(embedding.map(len)):
-            unit = np.stack(some)
-            keys_of |= zip(some.index, bucket_keys(unit, bits, keys).tolist())
-        return pd.Series([keys_of[i] for i in embedding.index], dtype=object)
-
-    keyed = written(groups.withColumn("buckets", buckets("embedding")), "bucket_keys")
-    member = keyed.select("*", F.size("embedding").alias("size"), F.posexplode("buckets").alias("key", "bucket"))
+    @F.pandas_udf(f"{CODE}, buckets array<bigint>")
+    def codes(embedding: pd.Series) -> pd.DataFrame:
+        found = []
+        for _, some in embedding.groupby(embedding.map(len)):
+            unit = unit_vectors(some)
+            found.append(encode(unit).assign(buckets=bucket_keys(unit, bits, keys).tolist()).set_index(some.index))
+        return pd.concat(found).loc[embedding.index]
+
+    coded = written(groups.select("node", F.size("embedding").alias("size"), codes("embedding").alias("code"))
+                    .select("node", "size", "code.*"), "vector_codes")
+    member = coded.select("*", F.posexplode("buckets").alias("key", "bucket"))
     place = ["size", "key", "bucket"]
     parts = member.groupBy(*place).agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
     member = member.join(parts, place).withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
     # A part meets itself and every other part of its bucket in a cell of its own.
     cells = (member.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("i", F.least("part", "with")).withColumn("j", F.greatest("part", "with")))
-    found = written(cells.select(*place, "i", "j", "part", "node", "copies", "embedding", "buckets")
-                    .groupBy(*place, "i", "j").applyInPandas(
-                        lambda cell: compare_cell(cell, cosine), "node string, links bigint, tied_to string"),
-                    "vector_links")
+             .withColumn("i", F.least("part", "with")).withColumn("j", F.greatest("part", "with"))
+             .drop("parts", "with"))
+    open_ = written(cells.groupBy(*CELL_KEY).applyInPandas(
+        lambda cell: open_members(cell, cosine),
+        "size int, key int, bucket bigint, i int, j int, part int, node string"), "undecided_vectors")
+    full = groups.select("node", "copies", "embedding").join(coded.select("node", "buckets"), "node")
+    found = written(open_.join(full, "node").groupBy(*CELL_KEY).applyInPandas(
+        lambda cell: compare_cell(cell, cosine), "node string, links bigint, tied_to string"), "vector_links")
     members = components(found.select("node", "tied_to")).toDF("node", "component")
     smallest = members.join(groups.select("node", "first"), "node").groupBy("component").agg(
         F.min("first").alias("component_id"))

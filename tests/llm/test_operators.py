@@ -283,3 +283,38 @@ def test_vector_links_by_brute_force(spark):
     found = got.n_links.to_numpy()[np.argsort(got.index)][:len(data)]
     assert (found <= exact).all() and found.sum() >= 0.9 * exact.sum()
     assert (got.loc[range(len(data), len(rows))].n_links == 0).all() and got.loc[range(len(data), len(rows))].kept.all()
+    label = np.arange(len(data))  # smallest row reachable by exact links
+    while (label != (label := np.where(unit @ unit.T >= 0.9, label, len(data)).min(axis=1))).any():
+        pass
+    groups = got.component_id.to_numpy()[np.argsort(got.index)][:len(data)]
+    assert (groups == label).mean() >= 0.9 and (label[groups] == label).all()
+
+
+def test_codes_estimate_inner_products_without_bias():
+    rng = np.random.default_rng(3)
+    a = rng.standard_normal((300, 33))
+    b = a + rng.uniform(0, 0.8, (300, 1)) * rng.standard_normal((300, 33))
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in (a, b))
+    exact = a @ b.T >= 0.9
+    left, right = vectors.undecided_pairs(vectors.encode(a), vectors.encode(b), 33, 0.9)
+    found = np.zeros_like(exact)
+    found[left, right] = True
+    assert (found & exact).sum() >= 0.98 * exact.sum() and found.mean() < 0.02
+    errors = []
+    for x, y in zip(a, b):
+        code, other = vectors.encode(x[None]), vectors.encode(y[None])
+        bits = np.unpackbits(np.frombuffer(code.signs[0], np.uint8), count=33) * 2.0 - 1
+        packed = np.frombuffer(other.steps[0], np.uint8)
+        steps = np.stack([packed >> 4, packed & 15], axis=1).ravel()[:33]
+        errors.append(bits @ (other.low[0] + other.width[0] * steps) / 33 ** 0.5 / code.factor[0] - x @ y)
+    assert abs(np.mean(errors)) < 0.02
+
+
+def test_vectors_of_several_sizes_and_none(spark):
+    kind = "vec_id bigint, embedding array<float>, node string, bucket string"
+    rows = [(1, [1.0], "x", "y"), (2, [2.0], "x", "y"), (3, [1e30, 0.0], "x", "y"), (4, [1e-30, 0.0], "x", "y"),
+            (5, [0.0, 1.0], "x", "y"), (5, [0.0, 1.0], "x", "y")]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, kind)).orderBy("vec_id")
+    assert [(r.vec_id, r.n_links, r.component_id) for r in got.collect()] == [
+        (1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 5), (5, 1, 5)]
+    assert vectors.near_duplicates(spark.createDataFrame([], kind)).count() == 0
