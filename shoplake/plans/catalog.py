@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake import schemas
 from shoplake.operators import catalog as cat
-from shoplake.operators import families, similar
+from shoplake.operators import csv_records, families, similar
 from shoplake.session import fresh_dir, work_dir
+from shoplake.sources.csv import read_csv_typed, read_lines
 from shoplake.sources.sinks import read_current, replace_table
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_table, written
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,17 +22,20 @@ def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.products_dimension(*_inputs(spark, tables_dir))
 
 
-def build_gold_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace gold table ``name`` below the work folder with ``df`` and read it back."""
+def build_gold_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Replace gold table ``name`` below the work folder with ``df`` and read it back.
+
+    ``fmt`` is the table's format; ``delta`` needs that library on the cluster.
+    """
     path = f"{work_dir(spark)}/gold/{name}"
     for _ in range(3):
         try:
-            replace_table(df, path)
+            replace_table(df, path, fmt=fmt)
             break
         except Exception as error:
             if "already exists" not in str(error).lower():
                 raise
-    return read_current(spark, path)
+    return read_current(spark, path, fmt=fmt)
 
 
 def products_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +43,23 @@ def products_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_gold_table(spark, dimension(spark, tables_dir), "products_dimension")
 
 
+def gold_from_csv(spark: SparkSession, product_files: str | list[str], category_file: str,
+                  fmt: str = "parquet") -> DataFrame:
+    """Build the gold product table from the paths of raw product and category CSV files.
+
+    Malformed product records go to the table ``csv_quarantine`` with their file,
+    first line number and raw text. Both tables are replaced as a whole, so a failed run, for
+    instance on a missing file, leaves the previous ones readable.
+    """
+    lines = read_lines(spark, product_files)
+    categories = read_csv_typed(spark, category_file, schemas.CATEGORIES, multi_line=True)
+    parsed = written(csv_records.parse_records(csv_records.records(lines)), "csv_records")
+    build_gold_table(spark, parsed.where("reason is not null").select("file", "line_no", "record", "reason"),
+                     "csv_quarantine", fmt)
+    return build_gold_table(spark, cat.products_dimension(parsed.where("reason is null"), categories),
+                            "products_dimension", fmt)
+
+
 def product_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The family of near-identical listings that each product belongs to."""
     return families.product_families(read_table(spark, tables_dir, "products"))

@@ -7,10 +7,12 @@ default escape (a backslash) would shift such rows; ``escape`` overrides it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shoplake.operators.joins import broadcast_if_small
+
 CSV_DEFAULTS = {"header": "true", "quote": '"', "escape": '"'}
 
 
@@ -57,6 +59,23 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, *,
     return df.select(*cols)
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file, line_no, line) for every line of text files, numbered from 0 in each file.
+
+    Large files are read in splits by many tasks: lines are counted for each
+    split, and a line's number is its place there after the lines of earlier
+    splits. Lines end at line feeds only. A missing file fails.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    splits = lines.groupBy("file", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(broadcast_if_small(splits), ["file", "split"]).select(
+        "file", (F.col("before") + F.col("at") - F.col("first")).alias("line_no"), "line")
+
+
 def write_csv(df: DataFrame, path: str, *, escape: str = '"', mode: str = "errorifexists") -> None:
     """Write headed CSV parts into folder ``path``, keeping blanks and line breaks."""
     (df.write.mode(mode)

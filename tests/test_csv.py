@@ -5,9 +5,15 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from shoplake import schemas
 from shoplake.operators import csv_records
-from shoplake.sources.csv import read_csv_infer, read_csv_typed, write_csv
+from shoplake.plans.catalog import gold_from_csv
+from shoplake.sources.csv import read_csv_infer, read_csv_typed, read_lines, write_csv
+from shoplake.session import work_dir
+from shoplake.sources.sinks import read_current
 
 HEADER = ",".join(f.name for f in schemas.PRODUCTS.fields)
 
@@ -86,3 +92,31 @@ def test_result_sql_agrees_on_made_up_lines(spark):
     for job, sql in ((csv_records.catalog_csv_load, files.CATALOG_CSV_LOAD_SQL),
                      (csv_records.catalog_csv_quarantine, files.CATALOG_CSV_QUARANTINE_SQL)):
         assert spark_rows(job(lines)) == sql_rows(con, sql)
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch_dir):
+    texts = {"a.csv": [f"line {i} " + "x" * (i % 50) for i in range(3000)], "b.csv": ["", "one", ""], "c.csv": []}
+    for name, lines in texts.items():
+        _write(os.path.join(scratch_dir, name), "".join(line + "\n" for line in lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = read_lines(spark, scratch_dir)
+        assert got.rdd.getNumPartitions() > 5
+        rows = sorted((os.path.basename(r.file), r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == [(name, i, line) for name in sorted(texts) for i, line in enumerate(texts[name])]
+
+
+def test_a_missing_file_leaves_the_gold_table(spark, scratch_dir):
+    products, categories = (os.path.join(scratch_dir, f) for f in ("p.csv", "c.csv"))
+    _write(products, HEADER + '\nB01,"two\nlines",,,4.5,3,9.99,0,1,True,50\nB02,cut off,,\n')
+    _write(categories, "id,category_name\n1, Toys \n1,\n")
+    rows = {tuple(r) for r in gold_from_csv(spark, products, categories).collect()}
+    assert rows == {("B01", "two\nlines", 9.99, 4.5, 3, True, 50, c) for c in (" Toys ", None)}
+    with pytest.raises(AnalysisException):
+        gold_from_csv(spark, [products, products + ".missing"], categories)
+    assert {tuple(r) for r in read_current(spark, f"{work_dir(spark)}/gold/products_dimension").collect()} == rows
+    refused = read_current(spark, f"{work_dir(spark)}/gold/csv_quarantine").collect()
+    assert [(r.line_no, r.record, r.reason) for r in refused] == [(3, "B02,cut off,,", "field_count")]
