@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def in_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600) -> DataFrame:
-    """Every event with ``_session``, the start of its session, which is unique for each user."""
+def in_sessions(clean: DataFrame, gap_s: int = 1800, bucket_s: int = 3600, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every event with ``_session``, the start of its session, which is unique for each user.
+
+    ``_b`` is the event's time bucket. The ``keep`` columns stay too.
+    """
     ev = (clean.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-          .select("user_id", "event_time", "product_id", "event_type",
+          .select("user_id", "event_time", "product_id", "event_type", *keep,
                   F.unix_micros("event_time").alias("_t")))
     bucket_us = bucket_s * 1_000_000
     gap_us = gap_s * 1_000_000

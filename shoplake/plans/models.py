@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.operators import ml
+from shoplake.operators import ml, next_moves
 from shoplake.plans.events import clean, interaction_strengths
 from shoplake.session import fresh_dir
 from shoplake.sources.fs import write_text
@@ -59,3 +61,27 @@ def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
         model.save(f"{base}/model")
     write_text(spark, f"{base}/report.json", json.dumps({"target_week_auc": auc}))
     return scored
+
+
+def next_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten suggestions for every move of the last seven days, learned from the days before.
+
+    The suggestions after each product are stored as the model, with the learned
+    weight and the hit rates of the model and of the popularity list beside them.
+    """
+    base = fresh_dir(spark, "models/next_product")
+    events = written(clean(spark, tables_dir, columns=[
+        "partition", "offset", "user_id", "product_id", "event_type", "event_time"]), "clean_events")
+    moves = written(next_moves.session_moves(events), "session_moves")
+    last = events.agg(F.to_date(F.max("event_time")).alias("day")).first().day
+    start = last - timedelta(days=6) if last else None
+    history = moves.filter(F.col("day") < F.lit(start))
+    target = moves.filter((F.col("day") >= F.lit(start)) & (F.col("previous") != F.col("product_id")))
+    weight = next_moves.learn_weight(moves, start) if start else next_moves.WEIGHTS[-1]
+    model = written(next_moves.rank_next(history, target, (weight,)), "next_products", f"{base}/model")
+    found = target.join(model, "previous")
+    report = {"weight": weight, **next_moves.hit_rates(found, history)}
+    log.info("next product: %s", report)
+    write_text(spark, f"{base}/report.json", json.dumps(report))
+    return found.select("partition", "offset", F.posexplode("suggested").alias("rank", "product_id")).withColumn(
+        "rank", F.col("rank") + 1)
