@@ -7,9 +7,10 @@ means null, or NaN in a floating column. Text compares exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,15 +192,58 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
         v = F.when(~F.isnan(v), v)
         aggs += [F.count(v).alias(f"n::{c}"), F.avg(v).alias(f"mean::{c}"),
                  F.stddev_samp(v).alias(f"std::{c}"), F.min(v).alias(f"min::{c}"),
-                 F.max(v).alias(f"max::{c}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q::{c}")]
+                 F.max(v).alias(f"max::{c}")]
     wide = df.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n::{c}").alias("count"),
                         F.col(f"mean::{c}").alias("mean"), F.col(f"std::{c}").alias("std"),
-                        F.col(f"min::{c}").alias("min"), F.col(f"q::{c}")[0].alias("q25"),
-                        F.col(f"q::{c}")[1].alias("q50"), F.col(f"q::{c}")[2].alias("q75"),
-                        F.col(f"max::{c}").alias("max")) for c in columns]
-    return wide.select(F.explode(F.array(*entries)).alias("_s")).select("_s.*")
+                        F.col(f"min::{c}").alias("min"), F.col(f"max::{c}").alias("max")) for c in columns]
+    summary = wide.select(F.explode(F.array(*entries)).alias("_s")).select("_s.*")
+    quartiles = exact_quantiles(df, columns, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return summary.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: dict[str, float], ranges: int = 256) -> DataFrame:
+    """column_name and one column for each of ``probs``: interpolated quantiles of numeric columns.
+
+    Null and NaN are ignored. Each distinct value is counted once. Approximate quantiles
+    cut a column's values into ranges, whose totals tell which few of them hold a
+    wanted rank; only those are sorted, so no task holds all values of a column.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(c).cast("double") + 0.0).alias("value"))
+                      for c in columns])
+    values = df.select(F.inline(cells)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    bounds = values.groupBy("column_name").agg(
+        F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 10000).alias("bounds"),
+        (F.count("*") - 1).alias("last"))
+    ranged = values.groupBy("column_name", "value").agg(F.count("*").alias("n")).join(
+        broadcast_if_small(bounds), "column_name").select(
+        "column_name", "value", "n", "last", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("range"))
+
+    def rank(p: float, side: Callable[[Column], Column]) -> Column:
+        return side(F.col("last") * F.lit(p)).cast("bigint")
+
+    ranks = F.array(*[rank(p, side) for p in probs.values() for side in (F.floor, F.ceil)])
+    earlier = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (ranged.groupBy("column_name", "range").agg(F.sum("n").alias("rows"), F.any_value("last").alias("last"))
+              .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+              .where(F.exists(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("rows"))))
+              .select("column_name", "range", "before"))
+    so_far = Window.partitionBy("column_name", "range").orderBy("value")
+    near = ranged.join(broadcast_if_small(wanted), ["column_name", "range"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(so_far))
+
+    def at(r: Column) -> Column:
+        return F.max(F.when((r >= F.col("end") - F.col("n")) & (r < F.col("end")), F.col("value")))
+
+    found = near.groupBy("column_name").agg(F.any_value("last").alias("last"), *[
+        at(rank(p, side)).alias(f"{name}{end}") for name, p in probs.items()
+        for side, end in ((F.floor, "_low"), (F.ceil, "_high"))])
+    return found.select("column_name", *[
+        F.when(F.col(f"{name}_low") == F.col(f"{name}_high"), F.col(f"{name}_low")).otherwise(
+            F.col(f"{name}_low") * (rank(p, F.ceil) - F.col("last") * F.lit(p))
+            + F.col(f"{name}_high") * (F.col("last") * F.lit(p) - rank(p, F.floor))).alias(name)
+        for name, p in probs.items()])
 
 
 # ------------------------------------------------------- value frequencies
