@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.audiences import audience_overlap, daily_audiences
-from shoplake.operators.similar import similar_products
+from shoplake.operators.similar import nearest_sets, similar_products, weighted_sets
 from shoplake.operators.trends import interest, trend_scores
 from shoplake.plans import events
 from tests.compare import duck
@@ -33,6 +34,24 @@ def test_no_products_have_no_neighbours(spark):
     assert similar_products(spark.createDataFrame([], "asin string, title string")).isEmpty()
 
 
+def test_nearest_sets_do_not_depend_on_the_size_of_blocks(spark):
+    """Few words, so that each is in many titles and its sets fill many blocks."""
+    draw, words = random.Random(5), [f"w{i}" for i in range(14)]
+    rows = [(f"p{i:03}", " ".join(draw.sample(words, draw.randint(1, 6)))) for i in range(150)]
+    sets = weighted_sets(spark.createDataFrame(rows, "asin string, title string")).withColumnRenamed("asin", "set").cache()
+    weights = {r.set: {w.word: -w.lightness for w in r.words} for r in sets.collect()}
+    expected = {}
+    for a, x in weights.items():
+        near = [(-round(sum(x[w] for w in x.keys() & y.keys()) / (sum(x.values()) * sum(y.values())) ** 0.5, 6), b)
+                for b, y in weights.items() if a != b]
+        expected[a] = [(b, -s) for s, b in sorted(near)[:4] if -s >= 0.5]
+    for block in (12, 1500):
+        got = {}
+        for r in nearest_sets(sets, 0.5, 4, block).collect():
+            got.setdefault(r.set, []).append((-r.similarity, r.other_set))
+        assert {a: [(b, -s) for s, b in sorted(found)[:4]] for a, found in got.items()} == {a: e for a, e in expected.items() if e}
+
+
 def test_trends_do_not_depend_on_batches(spark):
     start = dt.datetime(2024, 5, 1)
     rows = [("u", f"p{i % 3}" if i % 7 else None, ["view", "purchase", "scroll"][i % 3 - i % 2], start + dt.timedelta(hours=5 * i))
