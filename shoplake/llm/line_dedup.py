@@ -5,12 +5,17 @@ segments, at least one segment occurs unchanged in the other, near the same
 place. Segments of every line form an index; substrings of the same and
 slightly longer lines probe it at the few positions where a segment can have
 moved to. A bit-parallel edit distance over a narrow band verifies the hits.
-Lines that share a very common segment must share further ones as well.
+Lines with a very common segment, such as one form letter with many names, are
+not paired by it: each is mended towards the course most of them take, and
+close lines meet in an equal text.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -121,9 +126,9 @@ def close_lines(lines: DataFrame, edits: int, crowded: int = 3, share: int = 8)
     """Pairs (a, b) of hashes of different lines at most ``edits`` edits apart.
 
     ``lines`` has columns hash and line; repeats are allowed. Lines that share
-    a segment are compared, but for segments that very many lines have; for
-    those see ``close_in_crowds``. A segment is crowded if ``crowded`` different lines of one in
-    ``share`` have it. That choice changes the work, never the pairs.
+    a segment are compared, but for segments that very many lines have; lines with
+    such a segment are left to ``close_in_crowds``. A segment is crowded if ``crowded``
+    different lines of one in ``share`` have it. That choice changes the work, never the pairs.
     """
     index, probes = segments(F.col("line"), edits)
     keys = lambda found: F.explode(F.array(*[s.key for s in found])).alias("key")
@@ -145,8 +150,13 @@ def close_lines(lines: DataFrame, edits: int, crowded: int = 3, share: int = 8)
                     .dropDuplicates(["hash"]).select("hash", "line"), "hit_texts")
     hits = met.filter("b is not null")
     if not busy.isEmpty():
-        members = texts.join(met.filter("b is null").select(F.col("a").alias("hash")), "hash", "left_semi")
-        hits = hits.union(close_in_crowds(members, busy, edits)).distinct()
+        in_crowds = written(met.filter("b is null").select(F.col("a").alias("hash")), "crowd_lines")
+        members = texts.join(broadcast_if_small(in_crowds), "hash", "left_semi")
+        # All lines in crowds are compared there, so pairs of two such lines need no second look.
+        first, second = (broadcast_if_small(in_crowds.select(F.col("hash").alias(c), F.lit(True).alias(f"{c}_in")))
+                         for c in "ab")
+        hits = (hits.join(first, "a", "left").join(second, "b", "left").filter("a_in is null or b_in is null")
+                .select("a", "b").union(close_in_crowds(members, edits)))
 
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -156,33 +166,107 @@ def close_lines(lines: DataFrame, edits: int, crowded: int = 3, share: int = 8)
     return (hits.join(left, "a").join(right, "b").filter(close("left", "right")).select("a", "b"))
 
 
-def close_in_crowds(lines: DataFrame, busy: DataFrame, edits: int, most: int = 4, cuts: int = 5) -> DataFrame:
-    """Pairs (a, b) of hashes that may be close, among ``lines`` that share the segments ``busy``.
+ANY = "\ud800"  # stands for any one character; no text can hold it
 
-    Without a segment that two close lines share, what is left of them is as close.
-    So it is cut into segments again, one of which both must have too, and so on
-    until at most ``most`` lines have the same segments, or after ``cuts`` cuts.
+
+def main_course(lines: list[str]) -> str:
+    """The line reached by going on, wherever lines part, with the character most of them have."""
+    left = sorted(set(lines))
+    while len(left) > 1:
+        at = _common_prefix(left[0], left[-1])
+        most = Counter(line[at:at + 1] for line in left).most_common(1)[0][0]
+        left = [line for line in left if line[at:at + 1] == most]
+    return left[0]
+
+
+def mended(line: str, models: list[str], edits: int) -> tuple[dict[str, int], set[tuple[int, int, str]]]:
+    """Texts that ``line`` becomes when mended towards two models, and where it leaves them.
+
+    Of two lines that leave a model at different places, the one that leaves it
+    first differs from the other right there, and the model has the other's
+    character. So one edit there brings them closer. If both leave it at one place
+    with different characters, ``ANY`` in place of both does, or dropping one.
+    This is done in turn from the left towards the first model and from the right
+    towards the second, which is given backwards. Each text comes with its number of
+    edits. Two lines at most ``edits`` edits apart have an equal text, or leave a
+    model at the same place with the same character.
+    """
+    texts, turns = {line: 0}, set()
+    for step in range(edits):
+        model, found = models[step % 2], {}
+        for text, n in texts.items():
+            at = _common_prefix(text, model)
+            before, here, after = text[:at], text[at:at + 1], text[at + 1:]
+            new = [(text, n)]
+            if here:
+                turns.add((step, at, here))
+                new += [(before + after, n + 1), (before + ANY + after, n)]
+            if at < len(model):
+                new.append((before + model[at] + here + after, n + 1))
+                if here:
+                    new.append((before + model[at] + after, n + 1))
+            for changed, cost in new:
+                backwards = changed[::-1]
+                found[backwards] = min(cost, found.get(backwards, cost))
+        texts = found
+    return {text[::-1] if edits % 2 else text: n for text, n in texts.items()}, turns
+
+
+def _number(text: str) -> int:
+    digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def close_in_crowds(lines: DataFrame, edits: int, most: int = 8, rounds: int = 12, sample: int = 64) -> DataFrame:
+    """Pairs (a, b) of hashes that may be close, among all ``lines`` (hash, line; no repeats).
+
+    Each crowd of lines gets two models, from about ``sample`` of its lines. Lines
+    with an equal mended text are pairs. Lines that leave a model alike form
+    smaller crowds, treated the same way until they have at most ``most`` lines,
+    which are all paired. The models change the work, never the pairs.
     """
-    def cut(rows: DataFrame, which: int) -> DataFrame:
-        found = segments(F.col("rest"), edits)[which]
-        each = F.array(*[F.struct(F.xxhash64("key", s.key).alias("key"), s.rest.alias("rest")) for s in found])
-        return rows.select("hash", F.inline(each))
-
-    start = lines.select("hash", F.lit(0).cast("bigint").alias("key"), F.col("line").alias("rest"))
-    groups = busy.select(F.xxhash64(F.lit(0).cast("bigint"), "key").alias("key"))
-    sides, pairs = [start, start], None
-    for number in range(1, cuts + 1):
-        sides = [written(cut(side, which).join(broadcast_if_small(groups), "key", "left_semi").distinct() if number == 1
-                         else cut(side, which).distinct(), "crowds") for which, side in enumerate(sides)]
-        sizes = written(sides[0].groupBy("key").agg(F.count("*").alias("n")), "crowd_sizes")
-        small = sizes if number == cuts else sizes.filter(F.col("n") <= most)
-        if number > 1:
-            met = (sides[0].join(small, "key", "left_semi").select("key", "hash")
-                   .join(sides[1].select("key", F.col("hash").alias("other")), "key").filter("hash != other")
-                   .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct())
-            pairs = met if pairs is None else pairs.union(met)
-            sides = [side.join(sizes.filter(F.col("n") > most), "key", "left_semi") for side in sides]
-    return written(pairs.distinct(), "crowd_hits")
+    @F.udf("array<string>")
+    def models(some):
+        return [main_course(some), main_course([line[::-1] for line in some])]
+
+    @F.udf("struct<texts: array<struct<text: bigint, cost: int, any: int>>, turns: array<bigint>>")
+    def mend(line, towards):
+        texts, turns = mended(line, towards or ["", ""], edits)
+        return ([(_number(text), n, text.count(ANY)) for text, n in texts.items()],
+                [_number(f"{step} {at} {here}") for step, at, here in turns])
+
+    # Close lines have nearly the same length, so they share a band of lengths.
+    band = lambda more: F.floor((F.length("line") + more) / (64 + edits))
+    bands = F.array_distinct(F.array(band(0), band(edits)))
+    rows = written(lines.select("hash", "line", F.explode(bands).alias("crowd")), "crowds")
+    pairs = []
+    for number in range(1, rounds + 1):
+        sizes = written(rows.groupBy("crowd").agg(F.count("*").alias("n")).filter("n > 1"), "crowd_sizes")
+        large = F.col("n") > most if number < rounds else F.lit(False)
+        few = rows.join(broadcast_if_small(sizes.filter(~large)), "crowd").select("crowd", "hash")
+        pairs.append(few.join(few.withColumnRenamed("hash", "other"), "crowd").filter("hash < other")
+                     .select(F.col("hash").alias("a"), F.col("other").alias("b")))
+        sizes = sizes.filter(large)
+        if sizes.isEmpty():
+            break
+        many = rows.join(broadcast_if_small(sizes), "crowd")
+        some = many.filter(F.pmod(F.xxhash64("hash", "crowd"), F.ceil(F.col("n") / sample)) == 0)
+        courses = written(some.groupBy("crowd").agg(F.collect_list("line").alias("some"))
+                          .select("crowd", models("some").alias("models")), "crowd_models")
+        found = written(many.join(broadcast_if_small(courses), "crowd", "left")
+                        .select("crowd", "hash", "line", mend("line", "models").alias("mended")), "mended_lines")
+        texts = found.select("hash", F.inline("mended.texts"))
+        shared = texts.groupBy("text").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high")
+        texts = written(texts.join(shared, "text", "left_semi").distinct(), "shared_texts")
+        # Both lines' edits and the places left open may be ``edits`` together; the line with more edits asks.
+        asking = texts.filter(F.col("cost") + F.col("any") <= edits).select(
+            "text", F.col("hash").alias("other"),
+            F.explode(F.sequence(F.lit(0), F.least("cost", edits - F.col("any") - F.col("cost")))).alias("cost"))
+        pairs.append(texts.join(asking, ["text", "cost"]).filter("hash != other")
+                     .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")))
+        rows = written(found.select("hash", "line", "crowd", F.explode("mended.turns").alias("turn"))
+                       .select("hash", "line", F.xxhash64("crowd", "turn").alias("crowd")), "crowds")
+    return written(reduce(DataFrame.union, pairs).distinct(), "crowd_hits")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, short_repeats: int = 5) -> DataFrame:

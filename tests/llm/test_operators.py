@@ -265,6 +265,34 @@ def test_a_crowd_of_lines_by_brute_force(spark):
     assert {(r.a, r.b) for r in line_dedup.close_lines(table, 2, crowded=4, share=4).collect()} == expected
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_close_lines_meet_when_mended(edits):
+    rnd = random.Random(edits)
+    for _ in range(20):
+        lines = sorted({"".join(rnd.choices("abc", k=rnd.randrange(9))) for _ in range(40)})
+        models = [rnd.choice(lines), rnd.choice(lines)]
+        made = {line: line_dedup.mended(line, models, edits) for line in lines}
+        for a, b in combinations(lines, 2):
+            (texts, turns), (others, other_turns) = made[a], made[b]
+            meet = any(texts[t] + others[t] + t.count(line_dedup.ANY) <= edits for t in texts.keys() & others.keys())
+            assert not meet or _edits(a, b) <= edits
+            assert meet or turns & other_turns or _edits(a, b) > edits
+
+
+def test_form_letters_make_few_pairs(spark):
+    rnd, words, lines = random.Random(9), PROSE[:200].split(), set()
+    while len(lines) < 600:  # made up for the test: one text with one or two words of its own in each copy
+        own = list(words)
+        for _ in range(rnd.randrange(1, 3)):
+            own[rnd.randrange(len(own))] = "".join(rnd.choices("abcdefgh", k=rnd.randrange(1, 9)))
+        lines.add(" ".join(own))
+    table = spark.createDataFrame([(w,) for w in lines], "line string").select(F.xxhash64("line").alias("hash"), "line")
+    text = {r.hash: r.line for r in table.collect()}
+    expected = {(a, b) for a, b in combinations(sorted(text), 2) if line_dedup.within_edits(text[a], text[b], 2)}
+    found = {(r.a, r.b) for r in line_dedup.close_in_crowds(table, 2).collect()}
+    assert expected <= found and len(found) < len(expected) + 4 * len(lines)
+
+
 def test_only_frequent_short_lines_go(spark):
     docs = _docs(spark, [f"own line number {i} of this text\nshort one\n--\n{'rare' if i < 3 else i}" for i in range(9)])
     rows = {r.doc_id: r.removed for r in line_dedup.line_report(docs).collect()}
